@@ -63,3 +63,196 @@ def verdict_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def verdict_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticketed and unticketed verdict counts as a one-row table."""
     return traffic.verdict_counts(speed_verdicts(spark, data_dir))
+
+
+def _verdicts_by_radar(verdicts: DataFrame) -> DataFrame:
+    return verdicts.groupBy("radar_id").agg(
+        F.count(F.lit(1)).alias("passes"), F.count_if(F.col("is_Ticketed")).alias("fined")
+    )
+
+
+def radar_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per camera and UTC hour: passes, tickets, mean and max of pass speeds."""
+    v = speed_verdicts(spark, data_dir)
+    return v.groupBy("radar_id", F.date_trunc("hour", "window_start").alias("hour")).agg(
+        F.count(F.lit(1)).alias("passes"),
+        F.count_if(F.col("is_Ticketed")).alias("fined"),
+        F.avg("avg_speed").alias("mean_avg_speed"),
+        F.max("avg_speed").alias("max_avg_speed"),
+    )
+
+
+#: Vehicle id cameras send when they cannot identify a vehicle.
+UNKNOWN_VEHICLE = "000000"
+
+
+def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identified vehicles ticketed at least twice, with where, when and how fast."""
+    v = speed_verdicts(spark, data_dir)
+    fined = v.filter(F.col("is_Ticketed") & (F.col("vehicle_id") != F.lit(UNKNOWN_VEHICLE)))
+    return (
+        fined.groupBy("vehicle_id")
+        .agg(
+            F.count(F.lit(1)).alias("tickets"),
+            F.countDistinct("radar_id").alias("cameras"),
+            F.max("avg_speed").alias("max_avg_speed"),
+            F.min("window_start").alias("first_ticket"),
+            F.max("window_start").alias("last_ticket"),
+        )
+        .filter(F.col("tickets") >= 2)
+    )
+
+
+def district_fined_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of ticketed passes per district of the camera registry.
+
+    Verdicts are reduced to one row per camera before the join, so the join
+    and the final grouping handle a few rows per camera, not one per pass.
+    Cameras missing from the registry fall in the null district.
+    """
+    per_radar = _verdicts_by_radar(speed_verdicts(spark, data_dir))
+    sites = tables.read_table(spark, data_dir, tables.RADAR_SITES, "radar_id", "district")
+    joined = per_radar.join(sites, on="radar_id", how="left")
+    return (
+        joined.groupBy("district")
+        .agg(F.sum("passes").alias("passes"), F.sum("fined").alias("fined"))
+        .select(
+            "district",
+            F.col("passes").cast("bigint").alias("passes"),
+            F.col("fined").cast("bigint").alias("fined"),
+            (F.col("fined") / F.col("passes")).cast("double").alias("fined_share"),
+        )
+    )
+
+
+def top_speeders_per_radar(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k fastest passes of each camera, ranked.
+
+    ``row_number() <= k`` lets Spark keep only the top k per camera on the map
+    side before the shuffle, so a busy camera sends k rows per task.
+    """
+    from pyspark.sql import Window
+
+    v = speed_verdicts(spark, data_dir)
+    w = Window.partitionBy("radar_id").orderBy(
+        F.col("avg_speed").desc(), F.col("vehicle_id").asc(), F.col("window_start").asc()
+    )
+    return (
+        v.select("radar_id", "vehicle_id", "window_start", "avg_speed", "is_Ticketed",
+                 F.row_number().over(w).alias("rank"))
+        .filter(F.col("rank") <= k)
+        .select("radar_id", F.col("rank").cast("int").alias("rank"), "vehicle_id",
+                "window_start", "avg_speed", "is_Ticketed")
+    )
+
+
+def reading_speed_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per camera: exact reading count and approximate median and 95th percentile.
+
+    ``percentile_approx`` keeps a bounded sketch per camera and merges
+    sketches across tasks; its rank error is at most n / accuracy.
+    """
+    r = readings(spark, data_dir)
+    q = F.percentile_approx("speed", [0.5, 0.95], accuracy)
+    return r.groupBy("radar_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "radar_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")
+    )
+
+
+def distinct_vehicles_per_radar_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Per camera and UTC day: readings and an HyperLogLog++ estimate of distinct vehicles."""
+    r = readings(spark, data_dir)
+    return r.groupBy("radar_id", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.approx_count_distinct("vehicle_id", rsd).alias("approx_vehicles"),
+    )
+
+
+def radar_message_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per camera: rows, distinct messages, repeats, rejected, valid, registered.
+
+    One scan: copies are counted while they are collapsed, so raw row counts
+    and distinct-message counts come out of the same aggregate.
+    """
+    decoded = decode.decode_readings(_messages(spark, data_dir))
+    per_message = decoded.groupBy("seq", "ts", "radar_id", "vehicle_id", "speed", "location", "reason").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    per_radar = per_message.groupBy("radar_id").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+    )
+    sites = tables.read_table(spark, data_dir, tables.RADAR_SITES, "radar_id").select(
+        "radar_id", F.lit(True).alias("registered")
+    )
+    return per_radar.join(sites, on="radar_id", how="left").select(
+        "radar_id",
+        F.col("rows").cast("bigint").alias("rows"),
+        "messages",
+        (F.col("rows") - F.col("messages")).cast("bigint").alias("repeated_rows"),
+        "rejected",
+        (F.col("messages") - F.col("rejected")).alias("valid"),
+        F.coalesce(F.col("registered"), F.lit(False)).alias("registered"),
+    )
+
+
+def late_message_report(
+    spark: SparkSession, data_dir: str, max_delay_seconds: float = 60.0, chunk: int = 1_000_000
+) -> DataFrame:
+    """Messages more than ``max_delay_seconds`` behind the topic's event-time progress.
+
+    The progress a message meets is the largest ts of all messages with a
+    smaller seq.  That is a running maximum over the whole topic; it is
+    computed without sending the topic to one task: seqs are cut into blocks
+    of ``chunk`` consecutive values, each block takes the running maximum of
+    its own rows, and the maximum of all earlier blocks comes from a small
+    per-block summary.
+    """
+    from pyspark.sql import Window
+
+    msgs = decode.distinct_deliveries(_messages(spark, data_dir).select("seq", "ts", "radar_id"))
+    blocked = msgs.withColumn("_blk", F.col("seq") - F.pmod(F.col("seq"), F.lit(chunk)))
+    block_max = blocked.groupBy("_blk").agg(F.max("ts").alias("_blk_max"))
+    earlier = block_max.select(
+        "_blk",
+        F.max("_blk_max")
+        .over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before"),
+    )
+    w = Window.partitionBy("_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    local = blocked.withColumn("_local", F.max("ts").over(w))
+    joined = local.join(earlier, on="_blk", how="left")
+    wm = F.greatest(F.col("_local"), F.col("_before"))
+    lateness = (F.unix_micros("watermark_ts") - F.unix_micros("ts")) / F.lit(1_000_000.0)
+    return (
+        joined.select("seq", "radar_id", "ts", wm.alias("watermark_ts"))
+        .filter(F.col("watermark_ts").isNotNull())
+        .select("seq", "radar_id", "ts", "watermark_ts", lateness.alias("lateness_seconds"))
+        .filter(F.col("lateness_seconds") > F.lit(float(max_delay_seconds)))
+    )
+
+
+def section_waypoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evenly spaced reading points of each camera's road section, ends included.
+
+    Fails, naming the sites, when any site has fewer than two points.
+    """
+    from tramo.functions.geometry import waypoints
+
+    sites = tables.read_table(spark, data_dir, tables.RADAR_SITES, "radar_id", "i_lat", "i_lon", "f_lat", "f_lon", "points")
+    return waypoints(sites)
+
+
+def cogroup_readings_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per camera and vehicle: sorted reading seqs and sorted photo ids, no cross product."""
+    from tramo.operators.grouping import cogroup
+
+    r = readings(spark, data_dir).select("radar_id", "vehicle_id", "seq")
+    p = tables.read_table(spark, data_dir, tables.RADAR_PHOTOS, "radar_id", "vehicle_id", "photo_id")
+    return cogroup(
+        [r.withColumnRenamed("seq", "_id"), p.withColumnRenamed("photo_id", "_id")],
+        ["radar_id", "vehicle_id"],
+        "_id",
+        ["seqs", "photo_ids"],
+    )

@@ -96,3 +96,54 @@ VERDICT_COUNTERS = f"""
 SELECT count(*) FILTER (WHERE is_Ticketed) AS fined, count(*) FILTER (WHERE NOT is_Ticketed) AS non_fined
 FROM ({SPEED_VERDICTS}) v
 """
+
+RADAR_HOURLY_SUMMARY = f"""
+SELECT radar_id, date_trunc('hour', window_start) AS hour, count(*) AS passes,
+  count(*) FILTER (WHERE is_Ticketed) AS fined, avg(avg_speed) AS mean_avg_speed, max(avg_speed) AS max_avg_speed
+FROM ({SPEED_VERDICTS}) v GROUP BY 1, 2
+"""
+
+REPEAT_OFFENDERS = f"""
+SELECT vehicle_id, count(*) AS tickets, count(DISTINCT radar_id) AS cameras, max(avg_speed) AS max_avg_speed,
+  min(window_start) AS first_ticket, max(window_start) AS last_ticket
+FROM ({SPEED_VERDICTS}) v WHERE is_Ticketed AND vehicle_id <> '000000'
+GROUP BY vehicle_id HAVING count(*) >= 2
+"""
+
+DISTRICT_FINED_SHARE = f"""
+SELECT s.district, count(*) AS passes, count(*) FILTER (WHERE v.is_Ticketed) AS fined,
+  (count(*) FILTER (WHERE v.is_Ticketed))::DOUBLE / count(*) AS fined_share
+FROM ({SPEED_VERDICTS}) v LEFT JOIN radar_sites s ON s.radar_id = v.radar_id
+GROUP BY s.district
+"""
+
+TOP_SPEEDERS_PER_RADAR = f"""
+SELECT radar_id, rank::INTEGER AS rank, vehicle_id, window_start, avg_speed, is_Ticketed FROM (
+  SELECT *, row_number() OVER (PARTITION BY radar_id ORDER BY avg_speed DESC, vehicle_id ASC, window_start ASC) AS rank
+  FROM ({SPEED_VERDICTS}) v) WHERE rank <= 10
+"""
+
+RADAR_MESSAGE_QUALITY = f"""
+WITH raw AS (SELECT radar_id, count(*) AS rows FROM radar_messages GROUP BY radar_id),
+d AS (SELECT radar_id, count(*) AS messages, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+      FROM ({DECODED_MESSAGES}) x GROUP BY radar_id)
+SELECT raw.radar_id, raw.rows, d.messages, raw.rows - d.messages AS repeated_rows, d.rejected,
+  d.messages - d.rejected AS valid,
+  raw.radar_id IN (SELECT radar_id FROM radar_sites) AS registered
+FROM raw JOIN d ON d.radar_id = raw.radar_id
+"""
+
+LATE_MESSAGE_REPORT = """
+WITH m AS (SELECT DISTINCT seq, ts, radar_id FROM radar_messages),
+w AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_ts FROM m)
+SELECT seq, radar_id, ts, watermark_ts, (epoch_us(watermark_ts) - epoch_us(ts)) / 1000000.0 AS lateness_seconds
+FROM w WHERE (epoch_us(watermark_ts) - epoch_us(ts)) / 1000000.0 > 60
+"""
+
+COGROUP_READINGS_PHOTOS = f"""
+WITH r AS (SELECT radar_id, vehicle_id, list(seq ORDER BY seq) AS seqs FROM ({READINGS}) x GROUP BY 1, 2),
+p AS (SELECT radar_id, vehicle_id, list(photo_id ORDER BY photo_id) AS photo_ids FROM radar_photos GROUP BY 1, 2)
+SELECT coalesce(r.radar_id, p.radar_id) AS radar_id, coalesce(r.vehicle_id, p.vehicle_id) AS vehicle_id,
+  coalesce(r.seqs, []) AS seqs, coalesce(p.photo_ids, []) AS photo_ids
+FROM r FULL OUTER JOIN p ON r.radar_id = p.radar_id AND r.vehicle_id = p.vehicle_id
+"""
