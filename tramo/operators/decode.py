@@ -84,10 +84,19 @@ def quarantine(messages: DataFrame) -> DataFrame:
     return distinct_deliveries(rejected)
 
 
-def extract_temperatures(messages: DataFrame, key: str = "sensor_id", field: str = "temp") -> DataFrame:
-    """One row per distinct seq with the JSON integer ``temp`` as BIGINT (null if invalid)."""
+def extract_temperatures(
+    messages: DataFrame,
+    key: str = "sensor_id",
+    field: str = "temp",
+    dedupe: bool = True,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """One row per distinct seq with the JSON integer ``temp`` as BIGINT (null if invalid).
+
+    Pass ``dedupe=False`` when the input already holds one row per seq.
+    """
     parsed = messages.select(
-        "seq", "ts", key, parse_object(utf8_text(F.col("value")), [field]).alias("_o")
+        "seq", "ts", key, *keep, parse_object(utf8_text(F.col("value")), [field]).alias("_o")
     )
     v = F.col("_o").getField(field)
     ok = (
@@ -95,8 +104,8 @@ def extract_temperatures(messages: DataFrame, key: str = "sensor_id", field: str
         & F.col("_o._corrupt_record").isNull()
         & F.coalesce(variant_type(v) == F.lit("BIGINT"), F.lit(False))
     )
-    typed = parsed.select("seq", "ts", key, F.when(ok, variant_as(v, "bigint")).alias(field))
-    return distinct_deliveries(typed)
+    typed = parsed.select("seq", "ts", key, *keep, F.when(ok, variant_as(v, "bigint")).alias(field))
+    return distinct_deliveries(typed) if dedupe else typed
 
 
 __all__ = [

@@ -66,6 +66,22 @@ def write_batch_idempotently(df: DataFrame, root: str, batch_id: int, partition_
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def read_batch(spark: SparkSession, root: str, batch_id: int, schema: StructType) -> DataFrame:
+    """Rows of one batch written by :func:`write_batch_idempotently` (empty if none)."""
+    path = f"{root}/batch_id={int(batch_id)}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_evidence(notices: DataFrame, path: str) -> None:
     """Archive photos of ticketed passes as Parquet partitioned by ``radar_id``."""
     (
