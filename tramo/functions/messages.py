@@ -74,8 +74,8 @@ def parse_reading(body: Column) -> Column:
     """First step of decoding a camera message: one JSON parse per row.
 
     Returns ``struct<utf8 BOOLEAN, obj STRUCT<vehicle_id, speed, location VARIANT, ...>>``.
-    Keep it in its own projection and feed it to :func:`reading_from_parsed`,
-    so that the body is parsed once however often the fields are inspected.
+    Keep it in its own projection and feed it to :func:`reading_fields`, so
+    that the body is parsed once however often the fields are inspected.
     """
     text = body.cast("string")
     return F.struct(
@@ -84,49 +84,56 @@ def parse_reading(body: Column) -> Column:
     )
 
 
-def reading_from_parsed(body: Column, parsed: Column) -> Column:
-    """Second step: ``struct<vehicle_id, speed, location, reason>`` from a parsed body.
+def reading_fields(parsed: Column) -> list[Column]:
+    """Second step: the typed candidates and JSON types of the reading fields.
 
-    ``reason`` is null for a valid reading, else the first of READING_REASONS
-    that applies.  For rejected messages the three reading fields are null.
-    A valid reading has a non-empty string ``vehicle_id``, a finite numeric
-    ``speed`` (the double nearest the written number) and a ``location`` that
-    is an array of exactly two finite numbers ``[lat, lon]``.
+    Put these in their own projection: each is computed once per row, and
+    :func:`reading_reason` then only compares plain columns.
     """
     obj = parsed.getField("obj")
     vid = obj.getField("vehicle_id")
     spd = obj.getField("speed")
     loc = obj.getField("location")
-    vehicle_id = variant_as(vid, "string")
-    speed = variant_as(spd, "double")
-    location = variant_as(loc, "array<double>")
-    reason = (
+    return [
+        parsed.getField("utf8").alias("_utf8"),
+        (obj.isNull() | obj.getField(_CORRUPT).isNotNull()).alias("_bad_json"),
+        variant_type(vid).alias("_vid_type"),
+        variant_as(vid, "string").alias("_vid"),
+        variant_type(spd).alias("_speed_type"),
+        variant_as(spd, "double").alias("_speed"),
+        variant_type(loc).alias("_loc_type"),
+        variant_as(loc, "array<double>").alias("_loc"),
+    ]
+
+
+def reading_reason(body: Column) -> Column:
+    """Third step: why the message is not a valid reading (null when it is one).
+
+    Reads the columns made by :func:`reading_fields`.  The first rule that
+    applies wins, in the order of READING_REASONS.
+    """
+    speed = F.col("_speed")
+    loc = F.col("_loc")
+    return (
         F.when(body.isNull(), F.lit("null_body"))
-        .when(~parsed.getField("utf8"), F.lit("bad_utf8"))
-        .when(obj.isNull() | obj.getField(_CORRUPT).isNotNull(), F.lit("bad_json"))
+        .when(~F.col("_utf8"), F.lit("bad_utf8"))
+        .when(F.col("_bad_json"), F.lit("bad_json"))
         .when(
-            F.coalesce(variant_type(vid) != F.lit("STRING"), F.lit(True)) | (vehicle_id == F.lit("")),
+            F.coalesce(F.col("_vid_type") != F.lit("STRING"), F.lit(True)) | (F.col("_vid") == F.lit("")),
             F.lit("bad_vehicle_id"),
         )
         .when(
-            ~F.coalesce(variant_type(spd).rlike(_NUMBER_TYPE), F.lit(False))
+            ~F.coalesce(F.col("_speed_type").rlike(_NUMBER_TYPE), F.lit(False))
             | ~F.coalesce(_finite(speed), F.lit(False)),
             F.lit("bad_speed"),
         )
         .when(
-            ~F.coalesce(variant_type(loc).rlike(_NUMBER_ARRAY_TYPE), F.lit(False))
-            | (F.size(location) != 2)
-            | F.exists(location, lambda x: x.isNull() | ~_finite(x)),
+            ~F.coalesce(F.col("_loc_type").rlike(_NUMBER_ARRAY_TYPE), F.lit(False))
+            | (F.size(loc) != 2)
+            | F.exists(loc, lambda x: x.isNull() | ~_finite(x)),
             F.lit("bad_location"),
         )
     )
-    ok = reason.isNull()
-    return F.struct(
-        F.when(ok, vehicle_id).alias("vehicle_id"),
-        F.when(ok, speed).alias("speed"),
-        F.when(ok, location).alias("location"),
-        reason.alias("reason"),
-    )
 
 
 def extract_integer_field(body: Column, field: str) -> Column:

@@ -15,7 +15,8 @@ from tramo.functions.messages import (
     extract_integer_field,
     parse_object,
     parse_reading,
-    reading_from_parsed,
+    reading_fields,
+    reading_reason,
     utf8_text,
     variant_as,
     variant_type,
@@ -37,22 +38,44 @@ def distinct_deliveries(df: DataFrame) -> DataFrame:
 def decode_readings(messages: DataFrame, body: str = "value", keep_body: bool = False) -> DataFrame:
     """Add ``vehicle_id, speed, location, reason`` decoded from the message body.
 
-    The body is parsed once per row in the JVM; ``reason`` is null for valid
-    readings (see :data:`tramo.functions.messages.READING_REASONS`).
-
-    The decoded fields come out of a one-row generator (``inline``) rather
-    than a plain projection.  The optimizer pushes filters through
-    projections by copying the projected expressions into the predicate, which
-    would re-run the JSON parse for every reference; it never pushes a filter
-    on generated columns below the generator, so ``reason IS NULL`` and the
-    like are evaluated on the already decoded row.
+    ``reason`` is null for valid readings (see
+    :data:`tramo.functions.messages.READING_REASONS`); the reading fields are
+    null for the others.  Three steps, each computing its values once per
+    row: parse the body (one JSON parse), extract typed fields and their JSON
+    types, then derive the reason.
+
+    The reason comes out of a one-row generator (``inline``) rather than a
+    plain projection.  The optimizer pushes filters through projections by
+    copying the projected expressions into the predicate, which would re-run
+    the checks (and, through them, the parse) for every reference; it never
+    pushes a filter on generated columns below the generator, so
+    ``reason IS NULL`` and the like are evaluated on the decoded row.
     """
     others = [c for c in messages.columns if c != body]
     parsed = messages.select(*others, F.col(body), parse_reading(F.col(body)).alias("_parsed"))
-    return parsed.select(
+    fields = parsed.select(*others, F.col(body), *reading_fields(F.col("_parsed")))
+    reasoned = fields.select(
         *others,
         *([F.col(body)] if keep_body else []),
-        F.inline(F.array(reading_from_parsed(F.col(body), F.col("_parsed")))),
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("_vid").alias("_vid"),
+                    F.col("_speed").alias("_speed"),
+                    F.col("_loc").alias("_loc"),
+                    reading_reason(F.col(body)).alias("reason"),
+                )
+            )
+        ),
+    )
+    ok = F.col("reason").isNull()
+    return reasoned.select(
+        *others,
+        *([body] if keep_body else []),
+        F.when(ok, F.col("_vid")).alias("vehicle_id"),
+        F.when(ok, F.col("_speed")).alias("speed"),
+        F.when(ok, F.col("_loc")).alias("location"),
+        "reason",
     )
 
 
