@@ -7,7 +7,18 @@ import os
 import pytest
 
 import oracle
-from tramo.plans import places, places_sql, radar, radar_sql, temperature, temperature_sql, text, text_sql
+from tramo.plans import (
+    photos,
+    photos_sql,
+    places,
+    places_sql,
+    radar,
+    radar_sql,
+    temperature,
+    temperature_sql,
+    text,
+    text_sql,
+)
 
 CASES = [
     (radar.speed_verdicts, radar_sql.SPEED_VERDICTS),
@@ -24,6 +35,14 @@ CASES = [
     (radar.radar_message_quality, radar_sql.RADAR_MESSAGE_QUALITY),
     (radar.late_message_report, radar_sql.LATE_MESSAGE_REPORT),
     (radar.cogroup_readings_photos, radar_sql.COGROUP_READINGS_PHOTOS),
+    (photos.attach_vehicle_photo, photos_sql.ATTACH_VEHICLE_PHOTO),
+    (photos.detect_plate_texts, photos_sql.DETECT_PLATE_TEXTS),
+    (photos.pick_license_plate, photos_sql.PICK_LICENSE_PLATE),
+    (photos.expand_detected_texts, photos_sql.EXPAND_DETECTED_TEXTS),
+    (photos.fined_notice_enrichment, photos_sql.FINED_NOTICE_ENRICHMENT),
+    (photos.plate_read_outcomes, photos_sql.PLATE_READ_OUTCOMES),
+    (photos.evidence_archive, photos_sql.EVIDENCE_ARCHIVE),
+    (photos.verdict_upsert, radar_sql.SPEED_VERDICTS),
     (temperature.extract_temperature, temperature_sql.EXTRACT_TEMPERATURE),
     (temperature.temperature_tumbling_sum, temperature_sql.TEMPERATURE_TUMBLING_SUM),
     (temperature.temperature_sliding_sum, temperature_sql.TEMPERATURE_SLIDING_SUM),

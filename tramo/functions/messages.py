@@ -70,44 +70,65 @@ def _finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+#: Fast schema: typed fields convert in the parser; only vehicle_id keeps its
+#: JSON type (a VARIANT) because a STRING field would also accept numbers.
+_FAST_READING = f"vehicle_id VARIANT, speed DOUBLE, location ARRAY<DOUBLE>, {_CORRUPT} STRING"
+
+
 def parse_reading(body: Column) -> Column:
-    """First step of decoding a camera message: one JSON parse per row.
+    """First step of decoding a camera message: one typed JSON parse per row.
 
-    Returns ``struct<utf8 BOOLEAN, obj STRUCT<vehicle_id, speed, location VARIANT, ...>>``.
-    Keep it in its own projection and feed it to :func:`reading_fields`, so
-    that the body is parsed once however often the fields are inspected.
+    Returns ``struct<utf8 BOOLEAN, fast STRUCT<...>>``.  A body whose fields
+    have unexpected JSON types makes the typed parse flag the row as corrupt;
+    :func:`reparse_flagged` then parses only those rows again, keeping every
+    field's JSON type, to name the precise reason.  Keep each step in its own
+    projection so that each parse runs once per row.
     """
     text = body.cast("string")
     return F.struct(
         F.call_function("is_valid_utf8", text).alias("utf8"),
-        parse_object(utf8_text(body), ["vehicle_id", "speed", "location"]).alias("obj"),
+        F.from_json(utf8_text(body), _FAST_READING, JSON_OPTIONS).alias("fast"),
     )
 
 
-def reading_fields(parsed: Column) -> list[Column]:
-    """Second step: the typed candidates and JSON types of the reading fields.
+def reparse_flagged(parsed: Column) -> Column:
+    """Second step: the VARIANT parse, only for rows the typed parse flagged."""
+    fast = parsed.getField("fast")
+    flagged = fast.isNotNull() & fast.getField(_CORRUPT).isNotNull()
+    return F.when(flagged, parse_object(fast.getField(_CORRUPT), ["vehicle_id", "speed", "location"]))
+
 
-    Put these in their own projection: each is computed once per row, and
-    :func:`reading_reason` then only compares plain columns.
+def reading_fields(parsed: Column, slow: Column) -> list[Column]:
+    """Third step: typed candidates of the reading fields and whether their
+    JSON types are right, from the typed parse or, for flagged rows, from the
+    VARIANT parse.  Put these in their own projection.
     """
-    obj = parsed.getField("obj")
-    vid = obj.getField("vehicle_id")
-    spd = obj.getField("speed")
-    loc = obj.getField("location")
+    fast = parsed.getField("fast")
+    use_slow = slow.isNotNull()
+    vid = F.when(use_slow, slow.getField("vehicle_id")).otherwise(fast.getField("vehicle_id"))
+    slow_speed = slow.getField("speed")
+    slow_loc = slow.getField("location")
     return [
         parsed.getField("utf8").alias("_utf8"),
-        (obj.isNull() | obj.getField(_CORRUPT).isNotNull()).alias("_bad_json"),
+        (
+            fast.isNull()
+            | (fast.getField(_CORRUPT).isNotNull() & (slow.isNull() | slow.getField(_CORRUPT).isNotNull()))
+        ).alias("_bad_json"),
         variant_type(vid).alias("_vid_type"),
         variant_as(vid, "string").alias("_vid"),
-        variant_type(spd).alias("_speed_type"),
-        variant_as(spd, "double").alias("_speed"),
-        variant_type(loc).alias("_loc_type"),
-        variant_as(loc, "array<double>").alias("_loc"),
+        F.when(use_slow, F.coalesce(variant_type(slow_speed).rlike(_NUMBER_TYPE), F.lit(False)))
+        .otherwise(fast.getField("speed").isNotNull())
+        .alias("_speed_is_number"),
+        F.when(use_slow, variant_as(slow_speed, "double")).otherwise(fast.getField("speed")).alias("_speed"),
+        F.when(use_slow, F.coalesce(variant_type(slow_loc).rlike(_NUMBER_ARRAY_TYPE), F.lit(False)))
+        .otherwise(fast.getField("location").isNotNull())
+        .alias("_loc_is_numbers"),
+        F.when(use_slow, variant_as(slow_loc, "array<double>")).otherwise(fast.getField("location")).alias("_loc"),
     ]
 
 
 def reading_reason(body: Column) -> Column:
-    """Third step: why the message is not a valid reading (null when it is one).
+    """Fourth step: why the message is not a valid reading (null when it is one).
 
     Reads the columns made by :func:`reading_fields`.  The first rule that
     applies wins, in the order of READING_REASONS.
@@ -122,13 +143,9 @@ def reading_reason(body: Column) -> Column:
             F.coalesce(F.col("_vid_type") != F.lit("STRING"), F.lit(True)) | (F.col("_vid") == F.lit("")),
             F.lit("bad_vehicle_id"),
         )
+        .when(~F.col("_speed_is_number") | ~F.coalesce(_finite(speed), F.lit(False)), F.lit("bad_speed"))
         .when(
-            ~F.coalesce(F.col("_speed_type").rlike(_NUMBER_TYPE), F.lit(False))
-            | ~F.coalesce(_finite(speed), F.lit(False)),
-            F.lit("bad_speed"),
-        )
-        .when(
-            ~F.coalesce(F.col("_loc_type").rlike(_NUMBER_ARRAY_TYPE), F.lit(False))
+            ~F.col("_loc_is_numbers")
             | (F.size(loc) != 2)
             | F.exists(loc, lambda x: x.isNull() | ~_finite(x)),
             F.lit("bad_location"),

@@ -16,6 +16,7 @@ from tramo.functions.messages import (
     parse_object,
     parse_reading,
     reading_fields,
+    reparse_flagged,
     reading_reason,
     utf8_text,
     variant_as,
@@ -40,9 +41,10 @@ def decode_readings(messages: DataFrame, body: str = "value", keep_body: bool =
 
     ``reason`` is null for valid readings (see
     :data:`tramo.functions.messages.READING_REASONS`); the reading fields are
-    null for the others.  Three steps, each computing its values once per
-    row: parse the body (one JSON parse), extract typed fields and their JSON
-    types, then derive the reason.
+    null for the others.  Four steps, each computing its values once per
+    row: a typed JSON parse of every body; a second parse that keeps JSON
+    types, only for the few bodies the first one flags; typed fields and
+    whether their types are right; then the reason.
 
     The reason comes out of a one-row generator (``inline``) rather than a
     plain projection.  The optimizer pushes filters through projections by
@@ -53,7 +55,10 @@ def decode_readings(messages: DataFrame, body: str = "value", keep_body: bool =
     """
     others = [c for c in messages.columns if c != body]
     parsed = messages.select(*others, F.col(body), parse_reading(F.col(body)).alias("_parsed"))
-    fields = parsed.select(*others, F.col(body), *reading_fields(F.col("_parsed")))
+    reparsed = parsed.select(*others, F.col(body), "_parsed", reparse_flagged(F.col("_parsed")).alias("_slow"))
+    fields = reparsed.select(
+        *others, F.col(body), *reading_fields(F.col("_parsed"), F.col("_slow"))
+    )
     reasoned = fields.select(
         *others,
         *([F.col(body)] if keep_body else []),

@@ -66,6 +66,31 @@ def resource_scoped_map(
     return df.mapInPandas(run, schema)
 
 
+def resource_scoped_arrow_map(
+    df: DataFrame,
+    open_resource: Callable[[], Any],
+    process: Callable[[Any, Any], Any],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`resource_scoped_map`, on ``pyarrow.RecordBatch`` batches.
+
+    Columns pass through Arrow unchanged, so nullable integers keep their
+    exact values (a pandas batch would turn them into floats).
+    """
+    ship_package()
+
+    def run(batches):
+        resource = open_resource()
+        try:
+            for batch in batches:
+                yield process(resource, batch)
+        finally:
+            if hasattr(resource, "close"):
+                resource.close()
+
+    return df.mapInArrow(run, schema)
+
+
 class BatchSizeError(RuntimeError):
     """A model returned a different number of results than inputs."""
 
@@ -86,13 +111,18 @@ def batched_inference(
     through unchanged, so results stay paired with their rows.  Filter before
     calling: the optimizer cannot push filters through Python code.
     """
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_type
+    from pyspark.sql.types import _parse_datatype_string
+
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields]
     schema = ", ".join(fields + [f"`{output_col}` {output_type}"])
+    arrow_type = to_arrow_type(_parse_datatype_string(output_type))
 
-    def process(model, batch: pd.DataFrame) -> pd.DataFrame:
-        inputs = batch[input_col].tolist()
+    def process(model, batch):
+        inputs = batch.column(input_col).to_pylist()
         results: list = []
         for i in range(0, len(inputs), batch_size):
             chunk = inputs[i : i + batch_size]
@@ -100,11 +130,12 @@ def batched_inference(
             if len(got) != len(chunk):
                 raise BatchSizeError(f"model returned {len(got)} results for {len(chunk)} inputs")
             results.extend(got)
-        out = batch.copy()
-        out[output_col] = pd.Series(results, index=batch.index, dtype=object)
-        return out
+        return pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(results, type=arrow_type)],
+            names=[*batch.schema.names, output_col],
+        )
 
-    return resource_scoped_map(df, load_model, process, schema)
+    return resource_scoped_arrow_map(df, load_model, process, schema)
 
 
 def generate_rows(df: DataFrame, udtf_class: type, *arg_cols: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -12,6 +12,9 @@ FROM j
 
 _VALID = f"SELECT * FROM ({EXTRACT_TEMPERATURE}) e WHERE temp IS NOT NULL"
 
+#: Valid messages only, one per distinct seq.
+VALID_TEMPERATURES = _VALID
+
 TEMPERATURE_TUMBLING_SUM = f"""
 SELECT to_timestamp(b * 10) AS window_start, to_timestamp(b * 10 + 10) AS window_end,
   sum(temp)::BIGINT AS temp_sum, count(*) AS n
