@@ -8,6 +8,7 @@ lost with its executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,16 +49,21 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     The setting is read from the session; if it is missing the RDD checkpoint
-    directory of the context is used.  Raises when neither is set, because a
-    silent fallback to a local folder would not survive a lost executor.
+    directory of the context is used.  When neither is set and Spark runs in
+    local mode (one machine, as in tests), a fresh scratch folder is created
+    and registered.  On a cluster an unset folder is an error, because a
+    machine-local folder would be lost with its executor.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder shared by all executors"
+            )
+        value = tempfile.mkdtemp(prefix="tramo-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
