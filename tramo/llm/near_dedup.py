@@ -199,7 +199,7 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     sizes = clusters.groupBy("component").agg(F.count("*").alias("cluster_size"))
     clustered = (
         docs.select("doc_id", "text")
-        .join(clusters.join(sizes, "component"), F.col("doc_id") == F.col("node"))
+        .join(clusters.join(sizes, "component").hint("merge"), F.col("doc_id") == F.col("node"))
         .select("doc_id", "text", F.col("component").alias("cluster"), "cluster_size")
     )
     found = components(_links(clustered, threshold))
@@ -216,7 +216,7 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents without those that are near copies of one with a smaller id."""
     copies = group_near_duplicates(docs, threshold).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
