@@ -114,9 +114,12 @@ def trigram_query(pattern: str) -> TrigramQuery:
 
 def postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index: one (trigram, doc_id) row per trigram that a text has."""
-    lowered = F.lower(text_or_empty())
-    present = F.array_compact(F.array(*[F.when(F.contains(lowered, F.lit(t)), F.lit(t)) for t in trigrams]))
-    return docs.select("doc_id", F.explode(present).alias("trigram"))
+    # Inside transform() the lower-case text is made once, not once per trigram.
+    present = F.transform(
+        F.array(F.lower(text_or_empty())),
+        lambda text: F.array_compact(F.array(*[F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams])),
+    )
+    return docs.select("doc_id", F.explode(F.flatten(present)).alias("trigram"))
 
 
 def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
