@@ -26,6 +26,8 @@ from tramo.llm.common import documents
 SPACE = "▁"
 #: Words remembered by a worker; all are forgotten when there are more.
 REMEMBERED_WORDS = 400_000
+#: Texts whose new words are merged together.
+TEXTS_TOGETHER = 256
 #: Rank of a pair that no piece joins.
 NO_PAIR = np.int64(2**62)
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -81,19 +83,27 @@ class WordEncoder:
         self._v = vocabulary
         self._known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers, begin and end included."""
-        v = self._v
-        words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        try:
-            ids = b"".join(map(self._known.__getitem__, words))
-        except KeyError:
-            if len(self._known) > REMEMBERED_WORDS:
-                self._known.clear()
-            new = sorted({w for w in words if w not in self._known})
-            self._known.update(zip(new, self.merge(new)))
-            ids = b"".join(map(self._known.__getitem__, words))
-        return v.begin.to_bytes(4, "little") + ids + v.end.to_bytes(4, "little")
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts as little-endian unsigned 32-bit integers, begin and end included."""
+        words = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.clear()
+        new = sorted(set().union(*words).difference(self._known))
+        self._known.update(zip(new, self.merge(new)))
+        begin, end = (i.to_bytes(4, "little") for i in (self._v.begin, self._v.end))
+        return [begin + b"".join(map(self._known.__getitem__, w)) + end for w in words]
+
+    def _pairs(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return (symbols[at] << 32) | symbols[at + 1]
+
+    def _ranks(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Ranks of the pairs that start at the given places; a word's last symbol has none."""
+        ranks = np.full(len(at), NO_PAIR)
+        inner = np.flatnonzero(at < len(symbols) - 1)
+        left = at[inner]
+        inner = inner[(word[left] == word[left + 1]) & (symbols[left] >= 0) & (symbols[left + 1] >= 0)]
+        ranks[inner] = self._v.lookup(self._pairs(symbols, at[inner]))[0]
+        return ranks
 
     def merge(self, words: list[str]) -> list[bytes]:
         """Encode distinct words together, round by round."""
@@ -102,34 +112,34 @@ class WordEncoder:
         # A character without a piece is a negative symbol: it never merges.
         symbols = np.fromiter((v.ids.get(c, -ord(c) - 1) for c in characters), np.int64, len(characters))
         word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        rank = self._ranks(symbols, word, np.arange(len(symbols)))
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
-            pair = (symbols[:-1] << 32) | symbols[1:]
-            rank, _ = v.lookup(pair)
-            rank[(word[:-1] != word[1:]) | (symbols[:-1] < 0) | (symbols[1:] < 0)] = NO_PAIR
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            best = np.minimum.reduceat(np.r_[rank, NO_PAIR], starts)
             sizes = np.diff(np.r_[starts, len(symbols)])
-            active = np.repeat(best < NO_PAIR, sizes)
+            best = np.repeat(np.minimum.reduceat(rank, starts), sizes)
+            active = best < NO_PAIR
             if not active.all():  # finished words leave the array
                 done.append((word[~active], symbols[~active]))
-            wanted = np.repeat(best, sizes)
-            hit = np.flatnonzero((rank == wanted[:-1]) & active[:-1])
-            # Different pairs can form the same piece; only the leftmost pair of a word merges now.
-            owner = word[hit]
-            first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]][: len(hit)])
+            hit = np.flatnonzero((rank == best) & active)
+            pair = self._pairs(symbols, hit)
+            # Different pairs can form the same piece; only a word's leftmost pair merges now.
+            first = np.flatnonzero(np.r_[True, np.diff(word[hit]) != 0][: len(hit)])
             leader = np.repeat(first, np.diff(np.r_[first, len(hit)]))
-            same = pair[hit] == pair[hit[leader]]
-            single = np.isin(pair[hit], v.one_by_one) & (np.arange(len(hit)) != leader)
-            hit = hit[same & ~single]
+            single = np.isin(pair, v.one_by_one) & (np.arange(len(hit)) != leader)
+            chosen = (pair == pair[leader]) & ~single
+            hit, pair = hit[chosen], pair[chosen]
             # Of a chain of overlapping pairs (aaaa), every second one merges.
             chain = np.flatnonzero(np.r_[True, np.diff(hit) != 1][: len(hit)])
             place = np.arange(len(hit)) - np.repeat(chain, np.diff(np.r_[chain, len(hit)]))
-            hit = hit[place % 2 == 0]
-            symbols = symbols.copy()
-            symbols[hit] = v.joined[np.searchsorted(v.pairs, pair[hit])]
+            hit, pair = hit[place % 2 == 0], pair[place % 2 == 0]
+            symbols[hit] = v.joined[np.searchsorted(v.pairs, pair)]
             active[hit + 1] = False
-            symbols, word = symbols[active], word[active]
+            stale = np.zeros(len(symbols), bool)
+            stale[hit] = stale[np.maximum(hit - 1, 0)] = True
+            symbols, word, rank, stale = symbols[active], word[active], rank[active], stale[active]
+            changed = np.flatnonzero(stale)
+            rank[changed] = self._ranks(symbols, word, changed)
         if not done:
             return []
         owner = np.concatenate([w for w, _ in done])
@@ -165,11 +175,14 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(vocabulary.value)
         for batch in batches:
-            ids = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
-            decoded = map(encoder.decode, ids)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"]
-            )
+            for at in range(0, batch.num_rows, TEXTS_TOGETHER):
+                part = batch.slice(at, TEXTS_TOGETHER)
+                ids = encoder.encode([text or "" for text in part.column(1).to_pylist()])
+                decoded = map(encoder.decode, ids)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
+                    ["doc_id", "ids", "decoded"],
+                )
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {key}, ids binary, decoded string")
