@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import time
 import uuid
 from datetime import datetime, timedelta, timezone
 
 from tramo import tables
 from tramo.operators.decode import valid_readings
 from tramo.operators.traffic import speed_verdicts
-from tramo.sources.streams import drain, dropped_by_watermark, message_stream
+from tramo.sources.streams import LateRowCounter, drain, message_number, message_stream
 from tramo.streaming.speed import start_file_sink, verdict_stream
 
 EPOCH = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -47,10 +48,22 @@ def test_late_rows_dropped_and_open_sessions_held(spark, scratch):
         [(4, 201, "b", 10)],
         [(5, 100, "late", 99), (6, 202, "b", 10)],
     ]
+    late = LateRowCounter()
+    spark.streams.addListener(late)
     out, q, _ = _run(spark, scratch, files, delay=0)
     rows = [(r["vehicle_id"], r["avg_speed"], r["n_readings"]) for r in out.collect()]
     assert rows == [("a", 45.0, 2)]
-    assert dropped_by_watermark(q) == 1
+    for _ in range(50):  # the last batches are reported a moment after they end
+        if late.dropped(q):
+            break
+        time.sleep(0.2)
+    spark.streams.removeListener(late)
+    assert late.dropped(q) == 1
+
+
+def test_partitions_with_equal_offsets_keep_their_messages(spark):
+    df = spark.createDataFrame([(0, 5), (1, 5), (1, 6)], "partition int, offset long")
+    assert df.select(message_number(df["partition"], df["offset"])).distinct().count() == 3
 
 
 def test_stream_equals_batch_across_micro_batches(spark, scratch):

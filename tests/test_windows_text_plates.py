@@ -91,3 +91,9 @@ def test_tokens_expression(spark):
     (toks,) = spark.createDataFrame([("  a  b ",)], "v STRING").select(tokens(F.col("v"))).first()
     assert toks == ["a", "b"]
 
+
+
+def test_batched_inference_keeps_nulls_from_the_model(spark):
+    df = spark.createDataFrame([(1,), (None,), (3,)], "x bigint")
+    out = batched_inference(df, lambda: (lambda b: [v + 1 for v in b]), "x", "y", "bigint", batch_size=2)
+    assert {(r["x"], r["y"]) for r in out.collect()} == {(1, 2), (None, None), (3, 4)}

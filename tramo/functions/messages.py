@@ -185,6 +185,6 @@ def encode_json(*cols: Column | str) -> Column:
     """
     js = F.to_json(
         F.struct(*cols),
-        {"ignoreNullFields": "false", "timestampFormat": ISO_TIMESTAMP},
+        {"ignoreNullFields": "false", "timestampFormat": ISO_TIMESTAMP, "timeZone": "UTC"},
     )
     return F.encode(js, "UTF-8")

@@ -107,7 +107,8 @@ def batched_inference(
 
     ``load_model()`` runs once per task and returns a callable that maps a
     list of at most ``batch_size`` inputs to a list of as many outputs, in the
-    same order.  A different count fails the task.  All other columns pass
+    same order.  A different count fails the task.  Null inputs never reach the
+    model; their output is null.  All other columns pass
     through unchanged, so results stay paired with their rows.  Filter before
     calling: the optimizer cannot push filters through Python code.
     """
@@ -122,14 +123,17 @@ def batched_inference(
     arrow_type = to_arrow_type(_parse_datatype_string(output_type))
 
     def process(model, batch):
-        inputs = batch.column(input_col).to_pylist()
-        results: list = []
-        for i in range(0, len(inputs), batch_size):
-            chunk = inputs[i : i + batch_size]
+        column = batch.column(input_col).to_pylist()
+        given = [i for i, value in enumerate(column) if value is not None]
+        results: list = [None] * len(column)
+        for i in range(0, len(given), batch_size):
+            rows = given[i : i + batch_size]
+            chunk = [column[row] for row in rows]
             got = list(model(chunk))
             if len(got) != len(chunk):
                 raise BatchSizeError(f"model returned {len(got)} results for {len(chunk)} inputs")
-            results.extend(got)
+            for row, result in zip(rows, got):
+                results[row] = result
         return pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array(results, type=arrow_type)],
             names=[*batch.schema.names, output_col],

@@ -9,8 +9,11 @@ file per arrival batch, read in arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 
 def message_stream(
@@ -27,20 +30,24 @@ def message_stream(
     return reader.load(path)
 
 
+def message_number(partition: Column, offset: Column) -> Column:
+    """One number per message of a topic, from its partition and offset."""
+    return F.shiftleft(partition.cast("long"), 48) + offset
+
+
 def kafka_message_stream(spark: SparkSession, servers: str, topic: str, source_col: str) -> DataFrame:
     """Read a Kafka topic as the message envelope (needs the Kafka connector).
 
-    ``seq`` is the partition offset made unique across partitions by the
-    caller's topic layout (single-partition topics keep the offset as is);
-    ``ts`` is the record timestamp; the key holds the source id.
+    ``seq`` holds the partition in its upper 16 bits and the offset below, so
+    messages of different partitions never share one; it follows the order of
+    arrival within a partition.  ``ts`` is the record timestamp; the key holds
+    the source id.
     """
-    from pyspark.sql import functions as F
-
     raw = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option(
         "subscribe", topic
     ).load()
     return raw.select(
-        F.col("offset").alias("seq"),
+        message_number(F.col("partition"), F.col("offset")).alias("seq"),
         F.col("timestamp").alias("ts"),
         F.col("key").cast("string").alias(source_col),
         F.col("value"),
@@ -60,10 +67,28 @@ def drain(query: StreamingQuery, stop: bool = True) -> StreamingQuery:
     return query
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows dropped as late by stateful operators, summed over recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.stateOperators or []:
-            total += int(getattr(op, "numRowsDroppedByWatermark", 0) or 0)
-    return total
+class LateRowCounter(StreamingQueryListener):
+    """Counts the rows that stateful operators drop as late, over all batches.
+
+    Register it with ``spark.streams.addListener`` before the query starts.
+    Spark reports batches shortly after they end.
+    """
+
+    def __init__(self) -> None:
+        self._dropped: Counter[str] = Counter()
+
+    def dropped(self, query: StreamingQuery) -> int:
+        return self._dropped[str(query.runId)]
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        self._dropped[str(progress.runId)] += sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
