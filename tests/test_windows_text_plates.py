@@ -11,6 +11,7 @@ from tramo.functions.plates import NO_TEXTS, pick_plate, texts_from_image
 from tramo.functions.text import tokens
 from tramo.operators import windows
 from tramo.operators.udfs import BatchSizeError, batched_inference
+from tramo.plans.radar import utc_day, utc_hour
 from tramo.plans.text import tokenize, uppercase
 
 
@@ -97,3 +98,14 @@ def test_batched_inference_keeps_nulls_from_the_model(spark):
     df = spark.createDataFrame([(1,), (None,), (3,)], "x bigint")
     out = batched_inference(df, lambda: (lambda b: [v + 1 for v in b]), "x", "y", "bigint", batch_size=2)
     assert {(r["x"], r["y"]) for r in out.collect()} == {(1, 2), (None, None), (3, 4)}
+
+
+def test_hours_and_days_are_utc_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    df = spark.sql("SELECT TIMESTAMP '2026-03-02 01:30:00+00:00' AS ts")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")  # half an hour off
+    try:
+        row = df.select(F.unix_seconds(utc_hour("ts")).alias("h"), utc_day("ts").cast("string").alias("d")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row["h"] % 3600, row["d"]) == (0, "2026-03-02")

@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramo import tables
@@ -71,10 +71,20 @@ def _verdicts_by_radar(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def utc_hour(ts: str) -> Column:
+    """Start of the hour in UTC, whatever zone the session has."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_day(ts: str) -> Column:
+    """Date in UTC, whatever zone the session has."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def radar_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per camera and UTC hour: passes, tickets, mean and max of pass speeds."""
     v = speed_verdicts(spark, data_dir)
-    return v.groupBy("radar_id", F.date_trunc("hour", "window_start").alias("hour")).agg(
+    return v.groupBy("radar_id", utc_hour("window_start").alias("hour")).agg(
         F.count(F.lit(1)).alias("passes"),
         F.count_if(F.col("is_Ticketed")).alias("fined"),
         F.avg("avg_speed").alias("mean_avg_speed"),
@@ -162,7 +172,7 @@ def reading_speed_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 def distinct_vehicles_per_radar_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per camera and UTC day: readings and an HyperLogLog++ estimate of distinct vehicles."""
     r = readings(spark, data_dir)
-    return r.groupBy("radar_id", F.to_date("ts").alias("day")).agg(
+    return r.groupBy("radar_id", utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.approx_count_distinct("vehicle_id", rsd).alias("approx_vehicles"),
     )
