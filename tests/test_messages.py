@@ -20,6 +20,7 @@ def _messages(spark, bodies):
 
 
 # Message bodies below are made up for the test, including deliberately broken ones.
+GOOD = b'{"vehicle_id": "A", "speed": 1, "location": [1, 2]}'
 CASES = [
     (b'{"vehicle_id": "ABC123", "speed": 45.5, "location": [41.3, 2.1]}', None),
     (b'{"location": [1, 2], "speed": 40, "vehicle_id": "x", "lane": 2, "note": "long"}', None),
@@ -49,6 +50,9 @@ CASES = [
     (b'{"vehicle_id": "A", "speed": 1, "location": [1, null]}', "bad_location"),
     (b'{"vehicle_id": "A", "speed": 1, "location": [1, "2"]}', "bad_location"),
     (b'{"vehicle_id": "A", "speed": 1, "location": "1,2"}', "bad_location"),
+    (b" \n" + GOOD + b"\n ", None),
+    *[(GOOD + rest, "bad_json") for rest in (b" junk", GOOD, b"}", b" ]", b", " + GOOD, b"], [1", b" ] }")],
+    (b"[" + GOOD + b"]", "bad_json"),
 ]
 
 
@@ -127,3 +131,10 @@ def test_encode_round_trip_keeps_nulls(spark):
         "is_Ticketed": False,
         "license_plate": None,
     }
+
+
+def test_temperature_needs_a_single_object(spark):
+    # Made-up bodies: only the first is one object and nothing else.
+    bodies = [b'{"temp": 5} ', b'{"temp": 5} junk', b'{"temp": 5}{"temp": 6}', b'{"temp": 5}]']
+    rows = extract_temperatures(_messages(spark, bodies), key="radar_id").collect()
+    assert {r["seq"]: r["temp"] for r in rows} == {0: 5, 1: None, 2: None, 3: None}

@@ -9,13 +9,13 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from tramo.operators.photos import choose_photos
+from tramo.operators.photos import attach_photos
 from tramo.sources.sinks import TableSchemaError, VersionedTable, append_to_table, check_table
 
 EPOCH = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
 
-def test_choose_photos_matches_brute_force(spark):
+def test_attached_photos_match_brute_force(spark):
     rnd = random.Random(11)
     passes, photos, pid = [], [], 0
     for v in ["000000", "a", "b"]:
@@ -36,14 +36,14 @@ def test_choose_photos_matches_brute_force(spark):
         photos.append(("r", p[1], pid, p[3]))
     pdf = spark.createDataFrame(passes, "radar_id STRING, vehicle_id STRING, window_start TIMESTAMP, window_end TIMESTAMP")
     phdf = spark.createDataFrame(photos, "radar_id STRING, vehicle_id STRING, photo_id BIGINT, taken_at TIMESTAMP")
-    got = {(r["vehicle_id"], r["window_start"], r["photo_id"]) for r in choose_photos(pdf, phdf).collect()}
+    rows = attach_photos(pdf, phdf, photo_columns=["taken_at"]).collect()
+    got = {(r["vehicle_id"], r["window_start"], r["photo_id"]) for r in rows}
     want = set()
     for r, v, s, e in passes:
         cands = [(ta, i) for (r2, v2, i, ta) in photos if r2 == r and v2 == v and s <= ta <= e]
-        if cands:
-            want.add((v, s.replace(tzinfo=None), max(cands)[1]))
+        want.add((v, s.replace(tzinfo=None), max(cands)[1] if cands else None))
     got = {(v, s.replace(tzinfo=None) if s.tzinfo else s, i) for v, s, i in got}
-    assert got == want
+    assert got == want and len(rows) == len(passes)
 
 
 def test_table_must_exist_and_match(spark, scratch):

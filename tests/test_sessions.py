@@ -123,3 +123,16 @@ def test_session_plan_shuffles_hot_key_by_bucket(spark):
     plan = speed_verdicts(_readings(spark, rows))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(radar_id" in plan and "_b" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_very_large_speeds_are_averaged(spark):
+    rows = [("a", 0, 1, 1e25, "r"), ("a", 1, 2, 3e25, "r"), ("b", 0, 3, -1e20, "r"), ("b", 1, 4, 50, "r")]
+    got = {r["vehicle_id"]: r["avg_speed"] for r in speed_verdicts(_readings(spark, rows)).collect()}
+    assert got == {"a": 2e25, "b": -5e19}
+
+
+def test_readings_are_scanned_once(spark, scratch):
+    path = f"{scratch}/readings-once"
+    _readings(spark, FIXTURE).write.mode("overwrite").parquet(path)
+    plan = speed_verdicts(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1

@@ -1,14 +1,13 @@
 """Decode and encode UTF-8 JSON message bodies as column expressions.
 
-Bodies are parsed once, inside the JVM, by ``from_json`` with VARIANT fields.
-A VARIANT keeps the JSON type of each field, so the decoder can tell the string
-``"12"`` from the number ``12``, an integer from ``12.0`` or ``1e2``, and a
-bare ``NaN`` literal from a number, without a Python UDF.  A corrupt-record
-column flags bodies that are not a single JSON object (empty, cut off,
-``null``, an array, a bare string or number).
-
-Known leniency of the JVM JSON parser: text after the closing brace of an
-otherwise valid object is ignored rather than rejected.
+Bodies are parsed once, inside the JVM, by ``from_json``.  A VARIANT field keeps
+its JSON type, so the decoder can tell the string ``"12"`` from the number
+``12``, and an integer from ``12.0`` or ``1e2``, without a Python UDF.
+
+The JVM parser stops at the end of the first JSON value and ignores what
+follows.  A body is therefore parsed as the first item of a two-item array,
+whose second item repeats the body's hash.  Only a body that is exactly one
+JSON value leaves both items in place.
 """
 
 from __future__ import annotations
@@ -26,20 +25,17 @@ READING_REASONS = (
     "bad_location",
 )
 
-_CORRUPT = "_corrupt_record"
-
 #: Parser options: strict JSON except that NaN/Infinity literals are read as
 #: numbers so that they can be reported as a bad speed instead of bad JSON.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
 }
 
-#: Variant schema strings of JSON numbers.
-_NUMBER_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
-_NUMBER_ARRAY_TYPE = r"^ARRAY<(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))>$"
+#: Fields of a camera reading.  ``vehicle_id`` keeps its JSON type because a
+#: STRING field would also accept numbers.
+READING_FIELDS = "vehicle_id VARIANT, speed DOUBLE, location ARRAY<DOUBLE>"
 
 
 def utf8_text(body: Column) -> Column:
@@ -48,14 +44,22 @@ def utf8_text(body: Column) -> Column:
     return F.when(F.call_function("is_valid_utf8", text), text)
 
 
-def parse_object(text: Column, fields: list[str]) -> Column:
-    """Parse a JSON object into a struct of VARIANT fields plus a corrupt flag.
+def parse_body(body: Column, fields: str) -> Column:
+    """Parse a message body; :func:`whole_object` reads the object from the result.
 
-    The struct is null for an empty body; its ``_corrupt_record`` field is set
-    when the body is not one JSON object.
+    ``fields`` is the DDL of the wanted fields.  A field of another JSON type
+    becomes null and leaves the others as they are.  Put this in a projection of
+    its own, so that the parse runs once per row.
     """
-    schema = ", ".join(f"`{name}` VARIANT" for name in fields) + f", {_CORRUPT} STRING"
-    return F.from_json(text, schema, JSON_OPTIONS)
+    text = utf8_text(body)
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.from_json(framed, f"ARRAY<STRUCT<{fields}, _end BIGINT>>", JSON_OPTIONS)
+
+
+def whole_object(parsed: Column, body: Column) -> Column:
+    """The struct of a body that is one JSON object and nothing else, else null."""
+    complete = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)).getField("_end") == F.xxhash64(utf8_text(body)))
+    return F.when(complete, F.get(parsed, F.lit(0)))
 
 
 def variant_type(v: Column) -> Column:
@@ -70,109 +74,30 @@ def _finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-#: Fast schema: typed fields convert in the parser; only vehicle_id keeps its
-#: JSON type (a VARIANT) because a STRING field would also accept numbers.
-_FAST_READING = f"vehicle_id VARIANT, speed DOUBLE, location ARRAY<DOUBLE>, {_CORRUPT} STRING"
-
-
-def parse_reading(body: Column) -> Column:
-    """First step of decoding a camera message: one typed JSON parse per row.
+def reading_reason(body: Column, reading: Column) -> Column:
+    """Why the message is not a valid reading (null when it is one).
 
-    Returns ``struct<utf8 BOOLEAN, fast STRUCT<...>>``.  A body whose fields
-    have unexpected JSON types makes the typed parse flag the row as corrupt;
-    :func:`reparse_flagged` then parses only those rows again, keeping every
-    field's JSON type, to name the precise reason.  Keep each step in its own
-    projection so that each parse runs once per row.
+    ``reading`` is the body's :func:`whole_object`.  The first rule that applies
+    wins, in the order of READING_REASONS.
     """
-    text = body.cast("string")
-    return F.struct(
-        F.call_function("is_valid_utf8", text).alias("utf8"),
-        F.from_json(utf8_text(body), _FAST_READING, JSON_OPTIONS).alias("fast"),
-    )
-
-
-def reparse_flagged(parsed: Column) -> Column:
-    """Second step: the VARIANT parse, only for rows the typed parse flagged."""
-    fast = parsed.getField("fast")
-    flagged = fast.isNotNull() & fast.getField(_CORRUPT).isNotNull()
-    return F.when(flagged, parse_object(fast.getField(_CORRUPT), ["vehicle_id", "speed", "location"]))
-
-
-def reading_fields(parsed: Column, slow: Column) -> list[Column]:
-    """Third step: typed candidates of the reading fields and whether their
-    JSON types are right, from the typed parse or, for flagged rows, from the
-    VARIANT parse.  Put these in their own projection.
-    """
-    fast = parsed.getField("fast")
-    use_slow = slow.isNotNull()
-    vid = F.when(use_slow, slow.getField("vehicle_id")).otherwise(fast.getField("vehicle_id"))
-    slow_speed = slow.getField("speed")
-    slow_loc = slow.getField("location")
-    return [
-        parsed.getField("utf8").alias("_utf8"),
-        (
-            fast.isNull()
-            | (fast.getField(_CORRUPT).isNotNull() & (slow.isNull() | slow.getField(_CORRUPT).isNotNull()))
-        ).alias("_bad_json"),
-        variant_type(vid).alias("_vid_type"),
-        variant_as(vid, "string").alias("_vid"),
-        F.when(use_slow, F.coalesce(variant_type(slow_speed).rlike(_NUMBER_TYPE), F.lit(False)))
-        .otherwise(fast.getField("speed").isNotNull())
-        .alias("_speed_is_number"),
-        F.when(use_slow, variant_as(slow_speed, "double")).otherwise(fast.getField("speed")).alias("_speed"),
-        F.when(use_slow, F.coalesce(variant_type(slow_loc).rlike(_NUMBER_ARRAY_TYPE), F.lit(False)))
-        .otherwise(fast.getField("location").isNotNull())
-        .alias("_loc_is_numbers"),
-        F.when(use_slow, variant_as(slow_loc, "array<double>")).otherwise(fast.getField("location")).alias("_loc"),
-    ]
-
-
-def reading_reason(body: Column) -> Column:
-    """Fourth step: why the message is not a valid reading (null when it is one).
-
-    Reads the columns made by :func:`reading_fields`.  The first rule that
-    applies wins, in the order of READING_REASONS.
-    """
-    speed = F.col("_speed")
-    loc = F.col("_loc")
+    vehicle, speed, location = (reading.getField(f) for f in ("vehicle_id", "speed", "location"))
     return (
         F.when(body.isNull(), F.lit("null_body"))
-        .when(~F.col("_utf8"), F.lit("bad_utf8"))
-        .when(F.col("_bad_json"), F.lit("bad_json"))
+        .when(utf8_text(body).isNull(), F.lit("bad_utf8"))
+        .when(reading.isNull(), F.lit("bad_json"))
         .when(
-            F.coalesce(F.col("_vid_type") != F.lit("STRING"), F.lit(True)) | (F.col("_vid") == F.lit("")),
+            F.coalesce(variant_type(vehicle) != F.lit("STRING"), F.lit(True))
+            | (variant_as(vehicle, "string") == F.lit("")),
             F.lit("bad_vehicle_id"),
         )
-        .when(~F.col("_speed_is_number") | ~F.coalesce(_finite(speed), F.lit(False)), F.lit("bad_speed"))
+        .when(~F.coalesce(_finite(speed), F.lit(False)), F.lit("bad_speed"))
         .when(
-            ~F.col("_loc_is_numbers")
-            | (F.size(loc) != 2)
-            | F.exists(loc, lambda x: x.isNull() | ~_finite(x)),
+            location.isNull() | (F.size(location) != 2) | F.exists(location, lambda x: x.isNull() | ~_finite(x)),
             F.lit("bad_location"),
         )
     )
 
 
-def extract_integer_field(body: Column, field: str) -> Column:
-    """The JSON integer at ``field`` of an object body as BIGINT, else null.
-
-    Null unless the body is UTF-8 JSON, a single object, and the field holds a
-    JSON integer (no fraction, exponent or quotes) within BIGINT range.  The
-    parse is referenced three times; Spark's subexpression elimination shares
-    it because it sits in the unconditional part of the expression.
-    """
-    obj = parse_object(utf8_text(body), [field])
-    v = obj.getField(field)
-    ok = obj.isNotNull() & obj.getField(_CORRUPT).isNull() & (variant_type(v) == F.lit("BIGINT"))
-    return F.when(ok, variant_as(v, "bigint"))
-
-
-def extract_field(body: Column, field: str, type_name: str) -> Column:
-    """One field of a JSON object body, cast to ``type_name``; null when absent."""
-    obj = parse_object(utf8_text(body), [field])
-    return F.when(obj.getField(_CORRUPT).isNull(), variant_as(obj.getField(field), type_name))
-
-
 #: Timestamps in published messages: ISO-8601, UTC, microseconds.
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 

@@ -12,15 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramo.functions.messages import (
-    extract_integer_field,
-    parse_object,
-    parse_reading,
-    reading_fields,
-    reparse_flagged,
+    READING_FIELDS,
+    parse_body,
     reading_reason,
-    utf8_text,
     variant_as,
     variant_type,
+    whole_object,
 )
 
 
@@ -41,45 +38,30 @@ def decode_readings(messages: DataFrame, body: str = "value", keep_body: bool =
 
     ``reason`` is null for valid readings (see
     :data:`tramo.functions.messages.READING_REASONS`); the reading fields are
-    null for the others.  Four steps, each computing its values once per
-    row: a typed JSON parse of every body; a second parse that keeps JSON
-    types, only for the few bodies the first one flags; typed fields and
-    whether their types are right; then the reason.
+    null for the others.  Each body is parsed once.
 
     The reason comes out of a one-row generator (``inline``) rather than a
     plain projection.  The optimizer pushes filters through projections by
     copying the projected expressions into the predicate, which would re-run
-    the checks (and, through them, the parse) for every reference; it never
-    pushes a filter on generated columns below the generator, so
-    ``reason IS NULL`` and the like are evaluated on the decoded row.
+    the parse for every reference; it never pushes a filter on generated
+    columns below the generator, so ``reason IS NULL`` and the like are
+    evaluated on the decoded row.
     """
     others = [c for c in messages.columns if c != body]
-    parsed = messages.select(*others, F.col(body), parse_reading(F.col(body)).alias("_parsed"))
-    reparsed = parsed.select(*others, F.col(body), "_parsed", reparse_flagged(F.col("_parsed")).alias("_slow"))
-    fields = reparsed.select(
-        *others, F.col(body), *reading_fields(F.col("_parsed"), F.col("_slow"))
-    )
-    reasoned = fields.select(
-        *others,
-        *([F.col(body)] if keep_body else []),
-        F.inline(
-            F.array(
-                F.struct(
-                    F.col("_vid").alias("_vid"),
-                    F.col("_speed").alias("_speed"),
-                    F.col("_loc").alias("_loc"),
-                    reading_reason(F.col(body)).alias("reason"),
-                )
-            )
-        ),
+    kept = [*others, body] if keep_body else others
+    parsed = messages.select(*others, body, parse_body(F.col(body), READING_FIELDS).alias("_parsed"))
+    objects = parsed.select(*others, body, whole_object(F.col("_parsed"), F.col(body)).alias("_reading"))
+    reading = F.col("_reading")
+    reasoned = objects.select(
+        *kept,
+        F.inline(F.array(F.struct(reading.alias("_reading"), reading_reason(F.col(body), reading).alias("reason")))),
     )
     ok = F.col("reason").isNull()
     return reasoned.select(
-        *others,
-        *([body] if keep_body else []),
-        F.when(ok, F.col("_vid")).alias("vehicle_id"),
-        F.when(ok, F.col("_speed")).alias("speed"),
-        F.when(ok, F.col("_loc")).alias("location"),
+        *kept,
+        F.when(ok, variant_as(reading.getField("vehicle_id"), "string")).alias("vehicle_id"),
+        F.when(ok, reading.getField("speed")).alias("speed"),
+        F.when(ok, reading.getField("location")).alias("location"),
         "reason",
     )
 
@@ -124,14 +106,10 @@ def extract_temperatures(
     Pass ``dedupe=False`` when the input already holds one row per seq.
     """
     parsed = messages.select(
-        "seq", "ts", key, *keep, parse_object(utf8_text(F.col("value")), [field]).alias("_o")
-    )
-    v = F.col("_o").getField(field)
-    ok = (
-        F.col("_o").isNotNull()
-        & F.col("_o._corrupt_record").isNull()
-        & F.coalesce(variant_type(v) == F.lit("BIGINT"), F.lit(False))
+        "seq", "ts", key, *{"value": None, **dict.fromkeys(keep)}, parse_body(F.col("value"), f"`{field}` VARIANT").alias("_parsed")
     )
+    v = whole_object(F.col("_parsed"), F.col("value")).getField(field)
+    ok = F.coalesce(variant_type(v) == F.lit("BIGINT"), F.lit(False))
     typed = parsed.select("seq", "ts", key, *keep, F.when(ok, variant_as(v, "bigint")).alias(field))
     return distinct_deliveries(typed) if dedupe else typed
 
@@ -143,5 +121,4 @@ __all__ = [
     "valid_readings",
     "quarantine",
     "extract_temperatures",
-    "extract_integer_field",
 ]

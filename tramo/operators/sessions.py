@@ -12,25 +12,40 @@ camera sends) may hold a large share of all rows.  Instead:
 1. Events are cut into fixed time buckets per key, and gaps-and-islands runs
    inside each ``(key, bucket)``: one shuffle, bounded work per task, and each
    island is aggregated at once into a compact summary.
-2. Only the first and last island of a bucket can touch a neighbouring
-   bucket; every other island is already a final session.  The boundary
-   islands (at most two per key and bucket) are merged by a second, tiny
-   gaps-and-islands per key.
+2. Islands that touch across bucket edges are merged by a second
+   gaps-and-islands per key.  Islands of a key are at least ``gap`` apart, so
+   a bucket adds at most ``bucket / gap`` of them, however many events it holds.
 
-All aggregates are mergeable (min, max, count, exact decimal sums, and the
-value at the first/last event), so the merged sessions equal a single pass.
+All aggregates are mergeable (min, max, count, sums, and the value at the
+first/last event), so the merged sessions equal a single pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
-#: Exact sums: fixed-point with 18 decimals, independent of summation order.
-EXACT_SUM_TYPE = "decimal(38,18)"
+#: Sums are fixed-point with 18 decimals and so independent of summation order.
+#: Values from this size on, which such sums cannot hold, are added as DOUBLE.
+LARGE = 1e9
+
+
+def exact_part(x: Column) -> Column:
+    """``x`` as the fixed-point number that exact sums add; zero for large values."""
+    return F.when(F.abs(x) < LARGE, x).otherwise(0.0).cast("decimal(38,18)")
+
+
+def large_part(x: Column) -> Column:
+    """``x`` when it is too large for an exact sum, else zero."""
+    return F.when(F.abs(x) < LARGE, 0.0).otherwise(x)
+
+
+def mean(exact_sum: Column, large_sum: Column, n: Column) -> Column:
+    """Mean as DOUBLE, from the sums of both parts and the count."""
+    return (exact_sum.cast("double") + large_sum) / n
 
 
 def session_summaries(
@@ -47,9 +62,9 @@ def session_summaries(
 
     ``events`` must hold at most one row per ``seq`` (deduplicate first).
     Output columns: ``*keys, window_start, window_end, n_readings, first_seq,
-    last_seq``, then ``sum_<c>`` (DECIMAL(38,18)) for each column in ``sums``
-    and ``last_<c>`` (the value at the session's last event by ``(ts, seq)``)
-    for each numeric column in ``lasts``.
+    last_seq``, then ``sum_<c>`` for each column in ``sums`` (pass DECIMAL columns
+    for sums that do not depend on the order) and ``last_<c>`` (the value at the
+    session's last event by ``(ts, seq)``) for each numeric column in ``lasts``.
 
     ``bucket_seconds`` bounds the work of one task: a task holds one key's
     events of one bucket.  It must be at least ``gap_seconds``.
@@ -68,7 +83,7 @@ def session_summaries(
         t.alias("_t"),
         (t - F.pmod(t, F.lit(bucket_us))).alias("_b"),
         F.col(seq).alias("_seq"),
-        *[F.col(c).cast(EXACT_SUM_TYPE).alias(f"_s_{c}") for c in sums],
+        *[F.col(c).alias(f"_s_{c}") for c in sums],
         *[F.col(c).alias(f"_l_{c}") for c in lasts],
     )
 
@@ -82,15 +97,10 @@ def session_summaries(
         (next_t.isNull() | (next_t - F.col("_t") >= gap_us)).alias("_end_of_run"),
     )
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys, "_b")
-    numbered = flagged.select(
-        "*",
-        F.sum("_brk").over(running).alias("_island"),
-        F.sum("_brk").over(whole).alias("_islands"),
-    )
+    numbered = flagged.select("*", F.sum("_brk").over(running).alias("_island"))
     first_row = F.col("_brk") == 1
     last_row = F.col("_end_of_run")
-    islands = numbered.groupBy(*keys, "_b", "_islands", "_island").agg(
+    islands = numbered.groupBy(*keys, "_b", "_island").agg(
         F.min("_t").alias("_start"),
         F.max("_t").alias("_end"),
         F.count(F.lit(1)).alias("_n"),
@@ -99,24 +109,18 @@ def session_summaries(
         *[F.sum(f"_s_{c}").alias(f"_s_{c}") for c in sums],
         *[F.max(F.when(last_row, F.col(f"_l_{c}"))).alias(f"_l_{c}") for c in lasts],
     )
-    boundary = (F.col("_island") == 1) | (F.col("_island") == F.col("_islands"))
-    payload = ["_start", "_end", "_n", "_first_seq", "_last_seq"] + [f"_s_{c}" for c in sums] + [
-        f"_l_{c}" for c in lasts
-    ]
-    interior = islands.filter(~boundary).select(*keys, *payload)
 
     # Level 2: merge islands that touch across bucket edges.
-    edge = islands.filter(boundary).select(*keys, *payload)
     w2 = Window.partitionBy(*keys).orderBy("_start", "_first_seq")
     prev_end = F.lag("_end").over(w2)
     next_start = F.lead("_start").over(w2)
-    edge = edge.select(
+    runs = islands.drop("_b", "_island").select(
         "*",
         (prev_end.isNull() | (F.col("_start") - prev_end >= gap_us)).cast("int").alias("_brk"),
         (next_start.isNull() | (next_start - F.col("_end") >= gap_us)).alias("_end_of_run"),
     )
-    edge = edge.select("*", F.sum("_brk").over(w2.rowsBetween(Window.unboundedPreceding, 0)).alias("_sid"))
-    merged = edge.groupBy(*keys, "_sid").agg(
+    runs = runs.select("*", F.sum("_brk").over(w2.rowsBetween(Window.unboundedPreceding, 0)).alias("_sid"))
+    sessions = runs.groupBy(*keys, "_sid").agg(
         F.min("_start").alias("_start"),
         F.max("_end").alias("_end"),
         F.sum("_n").alias("_n"),
@@ -124,9 +128,7 @@ def session_summaries(
         F.max(F.when(F.col("_end_of_run"), F.col("_last_seq"))).alias("_last_seq"),
         *[F.sum(f"_s_{c}").alias(f"_s_{c}") for c in sums],
         *[F.max(F.when(F.col("_end_of_run"), F.col(f"_l_{c}"))).alias(f"_l_{c}") for c in lasts],
-    ).drop("_sid")
-
-    sessions = interior.unionByName(merged)
+    )
     return sessions.select(
         *keys,
         F.timestamp_micros("_start").alias("window_start"),
@@ -137,8 +139,3 @@ def session_summaries(
         *[F.col(f"_s_{c}").alias(f"sum_{c}") for c in sums],
         *[F.col(f"_l_{c}").alias(f"last_{c}") for c in lasts],
     )
-
-
-def exact_mean(sum_col: str, n_col: str) -> F.Column:
-    """Mean from an exact decimal sum and a count, as DOUBLE."""
-    return F.col(sum_col).cast("double") / F.col(n_col)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramo.operators.sessions import exact_mean, session_summaries
+from tramo.operators.sessions import exact_part, large_part, mean, session_summaries
 
 #: Defaults of the enforcement rule: 10 s of silence closes a pass; a mean
 #: above 40 (strictly) is ticketed.
@@ -70,7 +70,8 @@ def speed_verdicts(
         *keys,
         "ts",
         "seq",
-        "speed",
+        exact_part(F.col("speed")).alias("exact"),
+        large_part(F.col("speed")).alias("large"),
         F.col("location")[0].alias("lat"),
         F.col("location")[1].alias("lon"),
     )
@@ -79,10 +80,10 @@ def speed_verdicts(
         keys,
         gap_seconds=gap_seconds,
         bucket_seconds=max(bucket_seconds, gap_seconds),
-        sums=["speed"],
+        sums=["exact", "large"],
         lasts=["lat", "lon"],
     )
-    avg = exact_mean("sum_speed", "n_readings")
+    avg = mean(F.col("sum_exact"), F.col("sum_large"), F.col("n_readings"))
     return s.select(
         *keys,
         "window_start",

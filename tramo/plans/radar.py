@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramo import tables
+from tramo import session, tables
 from tramo.operators import decode, traffic
 
 
@@ -34,9 +34,15 @@ def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame
     return decode.distinct_deliveries(_messages(spark, data_dir))
 
 
-def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that are not valid readings, original bytes and reason."""
-    return decode.quarantine(_messages(spark, data_dir))
+def quarantine_bad_readings(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the messages that are not valid readings, with reason, to a quarantine; read it back.
+
+    ``path`` defaults to a fresh folder under the shared checkpoint folder.
+    """
+    path = path or session.run_dir(spark, "quarantine")
+    rejected = decode.quarantine(_messages(spark, data_dir))
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,16 +59,18 @@ def speed_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verdict_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts tagged with the branch (fined / non_fined) they are routed to."""
-    fined, non_fined = traffic.split_verdicts(speed_verdicts(spark, data_dir))
-    cols = ["radar_id", "vehicle_id", "window_start", "avg_speed", "is_Ticketed"]
-    return fined.select(F.lit("fined").alias("branch"), *cols).unionByName(
-        non_fined.select(F.lit("non_fined").alias("branch"), *cols)
+    return speed_verdicts(spark, data_dir).select(
+        traffic.branch_column().alias("branch"), "radar_id", "vehicle_id", "window_start", "avg_speed", "is_Ticketed"
     )
 
 
 def verdict_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticketed and unticketed verdict counts as a one-row table."""
-    return traffic.verdict_counts(speed_verdicts(spark, data_dir))
+    """Ticketed and unticketed verdict counts, as a one-row table and as job metrics.
+
+    Query listeners receive the metrics ``fined`` and ``non_fined`` under the name ``verdicts``.
+    """
+    observed, _ = traffic.observe_verdict_counts(speed_verdicts(spark, data_dir))
+    return traffic.verdict_counts(observed)
 
 
 def _verdicts_by_radar(verdicts: DataFrame) -> DataFrame:
