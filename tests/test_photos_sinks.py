@@ -8,9 +8,18 @@ import uuid
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tramo.operators.photos import attach_photos
-from tramo.sources.sinks import TableSchemaError, VersionedTable, append_to_table, check_table
+from tramo.sources.sinks import (
+    EVIDENCE_SCHEMA,
+    DailyTable,
+    TableSchemaError,
+    append_to_table,
+    check_table,
+    read_evidence,
+    write_evidence,
+)
 
 EPOCH = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -61,11 +70,25 @@ def test_table_must_exist_and_match(spark, scratch):
         check_table(spark, name, "seq INT, name STRING")
 
 
-def test_versioned_merge_replaces_per_key(spark, scratch):
-    schema = "k STRING, v BIGINT"
-    table = VersionedTable(spark, os.path.join(scratch, f"vt-{uuid.uuid4().hex[:8]}"), schema)
-    table.merge_replacing(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], schema), ["k"])
-    update = spark.createDataFrame([("a", 9)], schema)
-    table.merge_replacing(update, ["k"])
-    table.merge_replacing(update, ["k"])
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 9), ("b", 3)]
+def test_daily_table_moves_rows_and_reopens(spark, scratch):
+    root, schema = os.path.join(scratch, f"daily-{uuid.uuid4().hex[:8]}"), "k STRING, v BIGINT"
+
+    def merge(*rows):
+        updates = spark.createDataFrame(rows, f"{schema}, day STRING").withColumn("day", F.to_date("day"))
+        DailyTable(spark, root, schema).merge_replacing(updates, ["k"])
+
+    def rows():
+        return sorted((r["k"], r["v"], r["day"].day) for r in DailyTable(spark, root, schema).read().collect())
+
+    assert rows() == []
+    merge(("a", 1, "2026-03-02"), ("a", 2, "2026-03-03"), ("b", 3, "2026-03-04"))
+    for _ in range(2):
+        merge(("a", 9, "2026-03-02"))
+        assert rows() == [("a", 9, 2), ("b", 3, 4)]
+    assert spark.read.parquet(f"{root}/log").agg(F.max("merge")).first()[0] == 2  # the repeat wrote nothing
+
+
+def test_archived_camera_ids_stay_strings(spark, scratch):
+    path = f"{scratch}/evidence-{uuid.uuid4().hex[:8]}"
+    write_evidence(spark.createDataFrame([("0007", "v", EPOCH, 1, "u", bytearray(b"x"))], EVIDENCE_SCHEMA), path)
+    assert read_evidence(spark, path).first()["radar_id"] == "0007"

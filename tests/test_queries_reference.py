@@ -8,6 +8,7 @@ import pytest
 
 import oracle
 from tramo.plans import (
+    history,
     photos,
     photos_sql,
     places,
@@ -42,7 +43,12 @@ CASES = [
     (photos.fined_notice_enrichment, photos_sql.FINED_NOTICE_ENRICHMENT),
     (photos.plate_read_outcomes, photos_sql.PLATE_READ_OUTCOMES),
     (photos.evidence_archive, photos_sql.EVIDENCE_ARCHIVE),
-    (photos.verdict_upsert, radar_sql.SPEED_VERDICTS),
+    (photos.vehicle_record, photos_sql.VEHICLE_RECORD),
+    (photos.recover_missing_plates, photos_sql.RECOVER_MISSING_PLATES),
+    (history.verdict_upsert, radar_sql.SPEED_VERDICTS),
+    (history.verdict_history_by_day, radar_sql.VERDICT_HISTORY_BY_DAY),
+    (radar.camera_silences, radar_sql.CAMERA_SILENCES),
+    (radar.impossible_journeys, radar_sql.IMPOSSIBLE_JOURNEYS),
     (temperature.extract_temperature, temperature_sql.EXTRACT_TEMPERATURE),
     (temperature.temperature_tumbling_sum, temperature_sql.TEMPERATURE_TUMBLING_SUM),
     (temperature.temperature_sliding_sum, temperature_sql.TEMPERATURE_SLIDING_SUM),

@@ -71,3 +71,25 @@ FROM ({_NOTICES}) n GROUP BY radar_id
 EVIDENCE_ARCHIVE = f"""
 SELECT radar_id, vehicle_id, window_start, photo_id, image_url, image FROM ({_NOTICES}) n WHERE image IS NOT NULL
 """
+
+VEHICLE_RECORD = f"""
+WITH v AS (
+  SELECT vehicle_id, list(radar_id ORDER BY window_start, radar_id) AS r,
+    list(window_start ORDER BY window_start, radar_id) AS w, list(avg_speed ORDER BY window_start, radar_id) AS s
+  FROM ({SPEED_VERDICTS}) x WHERE vehicle_id <> '000000' GROUP BY ALL),
+p AS (SELECT vehicle_id, list(image_url ORDER BY taken_at, photo_id) AS u
+      FROM radar_photos WHERE vehicle_id <> '000000' GROUP BY ALL)
+SELECT vehicle_id, coalesce(r, []), coalesce(w, []), coalesce(s, []), coalesce(u, []) FROM v FULL JOIN p USING (vehicle_id)
+"""
+
+RECOVER_MISSING_PLATES = f"""
+WITH e AS (
+  SELECT vehicle_id, left(license_plate, 3) || '-' || right(license_plate, 4) AS plate, count(*) AS n
+  FROM ({PLATES}) x WHERE vehicle_id <> '000000' AND license_plate <> 'no texts found' GROUP BY ALL),
+own AS (SELECT * FROM e WHERE plate IN (SELECT plate FROM e GROUP BY plate HAVING count(*) = 1)),
+top AS (SELECT * FROM own o WHERE n = (SELECT max(n) FROM own i WHERE i.vehicle_id = o.vehicle_id)),
+best AS (SELECT vehicle_id, min(plate) AS plate, min(n) AS n FROM top GROUP BY vehicle_id HAVING count(*) = 1)
+SELECT f.radar_id, f.vehicle_id, f.window_start, b.plate, coalesce(b.n, 0)
+FROM ({FINED_NOTICE_ENRICHMENT}) f LEFT JOIN best b USING (vehicle_id)
+WHERE vehicle_id <> '000000' AND coalesce(f.license_plate, 'no texts found') = 'no texts found'
+"""

@@ -251,6 +251,77 @@ def late_message_report(
     )
 
 
+def camera_silences(spark: SparkSession, data_dir: str, longest_seconds: int = 3600) -> DataFrame:
+    """When each camera sent nothing for more than ``longest_seconds``.
+
+    Covers the time from the first to the last message of the whole topic, and
+    registered cameras that never sent one.  Messages are first reduced to the
+    earliest and latest of each stretch of ``longest_seconds``: no silence lies
+    within one, so the window over a camera holds a row per stretch at most.
+    """
+    from pyspark.sql import Window
+
+    messages = tables.read_table(spark, data_dir, tables.RADAR_MESSAGES, "radar_id", "ts")
+    stretch = F.floor(F.unix_micros("ts") / (longest_seconds * 1_000_000))
+    active = messages.groupBy("radar_id", stretch.alias("_stretch")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last")
+    ).drop("_stretch")
+    ends = active.agg(F.min("first").alias("start"), F.max("last").alias("end"))
+    sites = tables.read_table(spark, data_dir, tables.RADAR_SITES, "radar_id")
+    cameras = active.select("radar_id").union(sites).distinct()
+    edges = cameras.crossJoin(F.broadcast(ends)).select(  # ends is a single row
+        "radar_id", F.explode(F.array("start", "end")).alias("first")
+    )
+    w = Window.partitionBy("radar_id").orderBy("first", "last")
+    stretches = active.unionByName(edges.withColumn("last", F.col("first")))
+    silences = stretches.select("radar_id", F.lag("last").over(w).alias("silent_from"), F.col("first").alias("silent_to"))
+    length = F.unix_micros("silent_to") - F.unix_micros("silent_from")
+    return silences.where(length > longest_seconds * 1_000_000)
+
+
+#: Mean radius of the Earth in km.
+EARTH_RADIUS = 6371.0
+
+
+def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Distance between two points in degrees (haversine formula)."""
+    up = F.sin(F.radians(lat2 - lat1) / 2)
+    across = F.sin(F.radians(lon2 - lon1) / 2)
+    h = up * up + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * across * across
+    return 2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def impossible_journeys(spark: SparkSession, data_dir: str, max_kmh: float = 200.0) -> DataFrame:
+    """Vehicles seen at two cameras sooner than ``max_kmh`` allows: cloned or misread plates."""
+    from pyspark.sql import Window
+
+    lat, lon = F.col("coordinates")[0], F.col("coordinates")[1]
+    seen = speed_verdicts(spark, data_dir).where(
+        (F.col("vehicle_id") != UNKNOWN_VEHICLE) & lat.between(-90, 90) & lon.between(-180, 180)
+    ).select(
+        "vehicle_id",
+        F.struct(
+            (F.col("window_end") - F.expr("INTERVAL 10 SECONDS")).alias("at"), "radar_id", lat.alias("lat"), lon.alias("lon")
+        ).alias("to"),
+    )
+    pairs = seen.withColumn("from", F.lag("to").over(Window.partitionBy("vehicle_id").orderBy("to.at", "to.radar_id")))
+    hours = (F.unix_micros("to.at") - F.unix_micros("from.at")) / 3.6e9
+    return (
+        pairs.where(F.col("from.radar_id") != F.col("to.radar_id"))
+        .select(
+            "vehicle_id",
+            F.col("from.radar_id").alias("from_radar_id"),
+            F.col("from.at").alias("from_seen_at"),
+            F.col("to.radar_id").alias("to_radar_id"),
+            F.col("to.at").alias("to_seen_at"),
+            great_circle_km(*[F.col(c) for c in ("from.lat", "from.lon", "to.lat", "to.lon")]).alias("distance_km"),
+            hours.alias("_hours"),
+        )
+        .where(F.col("distance_km") > max_kmh * F.col("_hours"))
+        .drop("_hours")
+    )
+
+
 def section_waypoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evenly spaced reading points of each camera's road section, ends included.
 

@@ -147,3 +147,28 @@ SELECT coalesce(r.radar_id, p.radar_id) AS radar_id, coalesce(r.vehicle_id, p.ve
   coalesce(r.seqs, []) AS seqs, coalesce(p.photo_ids, []) AS photo_ids
 FROM r FULL OUTER JOIN p ON r.radar_id = p.radar_id AND r.vehicle_id = p.vehicle_id
 """
+
+VERDICT_HISTORY_BY_DAY = f"SELECT window_start::DATE AS day, * FROM ({SPEED_VERDICTS}) v"
+
+CAMERA_SILENCES = """
+WITH cameras AS (SELECT radar_id FROM radar_messages UNION SELECT radar_id FROM radar_sites),
+p AS (SELECT min(ts) AS a, max(ts) AS b FROM radar_messages),
+t AS (SELECT DISTINCT radar_id, ts FROM radar_messages
+      UNION SELECT radar_id, a FROM cameras, p UNION SELECT radar_id, b FROM cameras, p),
+s AS (SELECT radar_id, lag(ts) OVER (PARTITION BY radar_id ORDER BY ts) AS silent_from, ts AS silent_to FROM t)
+SELECT * FROM s WHERE silent_to - silent_from > INTERVAL 1 HOUR
+"""
+
+#: The spherical law of cosines would lose short distances, so this uses chord lengths.
+IMPOSSIBLE_JOURNEYS = f"""
+WITH v AS (
+  SELECT vehicle_id, radar_id, window_end - INTERVAL 10 SECOND AS seen,
+    radians(coordinates[1]) AS lat, radians(coordinates[2]) AS lon FROM ({SPEED_VERDICTS}) x
+  WHERE vehicle_id <> '000000' AND abs(coordinates[1]) <= 90 AND abs(coordinates[2]) <= 180),
+c AS (SELECT *, cos(lat) * cos(lon) AS x, cos(lat) * sin(lon) AS y, sin(lat) AS z FROM v),
+p AS (SELECT *, lag(c) OVER (PARTITION BY vehicle_id ORDER BY seen, radar_id) AS f FROM c),
+d AS (SELECT *, 2 * 6371 * asin(least(1, sqrt((x - f.x) ** 2 + (y - f.y) ** 2 + (z - f.z) ** 2) / 2)) AS km
+      FROM p WHERE f.radar_id <> radar_id)
+SELECT vehicle_id, f.radar_id, f.seen, radar_id, seen, km FROM d
+WHERE km > 200 * (epoch_us(seen) - epoch_us(f.seen)) / 3.6e9
+"""

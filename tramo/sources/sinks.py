@@ -1,9 +1,11 @@
-"""Sinks: warehouse tables that must already exist, versioned merge tables,
+"""Sinks: warehouse tables that must already exist, daily merge tables,
 evidence archives, and idempotent per-batch writes for streaming jobs."""
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +84,17 @@ def read_batch(spark: SparkSession, root: str, batch_id: int, schema: StructType
     return spark.read.schema(schema).parquet(path)
 
 
+EVIDENCE_SCHEMA = (
+    "radar_id STRING, vehicle_id STRING, window_start TIMESTAMP, photo_id BIGINT, image_url STRING, image BINARY"
+)
+
+
+def read_evidence(spark: SparkSession, path: str) -> DataFrame:
+    """Photos archived by :func:`write_evidence`; camera ids stay strings."""
+    columns = StructType.fromDDL(EVIDENCE_SCHEMA).fieldNames()
+    return spark.read.schema(EVIDENCE_SCHEMA).parquet(path).select(*columns)
+
+
 def write_evidence(notices: DataFrame, path: str) -> None:
     """Archive photos of ticketed passes as Parquet partitioned by ``radar_id``."""
     (
@@ -92,34 +105,68 @@ def write_evidence(notices: DataFrame, path: str) -> None:
     )
 
 
-class VersionedTable:
-    """A table kept as immutable snapshots under one root folder.
+class DailyTable:
+    """A table stored per day whose rows are replaced key by key.
 
-    Every change writes a new snapshot folder; ``_current`` names the latest.
-    Readers of an older snapshot are never disturbed, and a failed change
-    leaves the current snapshot as it was.
+    ``schema`` lists the columns beside ``day``.  Every merge writes the days it
+    changes to a folder of its own and then appends to ``root/log`` which folder
+    holds each day.  That append comes last, in a single file: a merge that fails
+    before it leaves the table as it was, and any process that opens ``root``
+    reads the last finished merge.  One merge may run at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema
-        self.version: str | None = None
+        self.schema = f"{schema}, day DATE"
+        self.columns = StructType.fromDDL(self.schema).fieldNames()
+
+    def _days(self) -> tuple[int, dict]:
+        """Number of the last merge, and the folder of each day after it."""
+        log = f"{self.root}/log"
+        if not path_exists(self.spark, log):
+            return 0, {}
+        entries = self.spark.read.schema("merge INT, day DATE, folder STRING").parquet(log)
+        last = entries.agg(F.max("merge")).first()[0] or 0
+        rows = entries.where((F.col("merge") == last) & F.col("day").isNotNull()).collect()
+        return last, {r["day"]: r["folder"] for r in rows}
+
+    def _read(self, days: dict) -> DataFrame:
+        if not days:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.root}/days/folder={folder}/day={day}" for day, folder in days.items()]
+        reader = self.spark.read.schema(f"{self.schema}, folder STRING").option("basePath", f"{self.root}/days")
+        return reader.parquet(*paths).select(*self.columns)
 
     def read(self) -> DataFrame:
-        if self.version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{self.version}")
+        return self._read(self._days()[1])
 
     def merge_replacing(self, updates: DataFrame, keys: list[str]) -> None:
-        """Replace, for every key present in ``updates``, all rows of that key.
+        """Replace, for every key present in ``updates``, all rows of that key on all days.
 
-        Keys absent from ``updates`` keep their rows.  Running the same merge
-        twice gives the same table.
+        Keys absent from ``updates`` keep their rows.  Only days whose rows change
+        are written, so repeating a merge writes nothing.
         """
-        current = self.read()
-        kept = current.join(updates.select(*keys).distinct(), on=keys, how="left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
-        version = f"v-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").parquet(f"{self.root}/{version}")
-        self.version = version
+        last, days = self._days()
+        folder = uuid.uuid4().hex
+        staged = f"{self.root}/updates/{folder}"
+        updates.select(*self.columns).write.parquet(staged)
+        new = self.spark.read.schema(self.schema).parquet(staged)
+        replaced = new.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+        same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+
+        old = self._read(days).join(replaced, same_key, "left_semi")
+        both = new.withColumn("_n", F.lit(1)).unionByName(old.withColumn("_n", F.lit(-1)))
+        differing = both.groupBy(*self.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+        changed = {r["day"] for r in differing.select("day").distinct().collect()}
+        if not changed:
+            return
+        kept = self._read({d: f for d, f in days.items() if d in changed}).join(replaced, same_key, "left_anti")
+        merged = kept.unionByName(new.where(F.col("day").isin(*changed)))
+        target = f"{self.root}/days/folder={folder}"
+        merged.hint("rebalance", "day").write.partitionBy("day").parquet(target)
+        written = self.spark.read.schema(self.schema).parquet(target).select("day").distinct().collect()
+        now = {d: f for d, f in days.items() if d not in changed} | {r["day"]: folder for r in written}
+        entries = [(last + 1, None, folder), *[(last + 1, d, f) for d, f in now.items()]]
+        log = self.spark.createDataFrame(entries, "merge INT, day DATE, folder STRING")
+        log.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
