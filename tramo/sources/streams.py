@@ -35,6 +35,12 @@ def message_number(partition: Column, offset: Column) -> Column:
     return F.shiftleft(partition.cast("long"), 48) + offset
 
 
+def message_position(number: Column) -> tuple[Column, Column]:
+    """Partition and offset of a :func:`message_number`; offsets may be negative."""
+    partition = F.shiftright(number + F.lit(1 << 47), 48)
+    return partition.cast("int"), number - F.shiftleft(partition, 48)
+
+
 def kafka_message_stream(spark: SparkSession, servers: str, topic: str, source_col: str) -> DataFrame:
     """Read a Kafka topic as the message envelope (needs the Kafka connector).
 

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tramo.operators.decode import extract_temperatures
-from tramo.operators.windows import sliding, tumbling, with_watermark
+from tramo.operators.windows import hold_open, original_times, sliding, tumbling
 
 DEFAULT_DELAY_SECONDS = 3 * 3600.0
 
 
-def temperature_stream(messages: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
-    """Valid temperatures of a message stream, watermarked, copies dropped."""
-    wm = with_watermark(messages.select("seq", "ts", "sensor_id", "value"), "ts", delay_seconds)
+def temperature_stream(messages: DataFrame, delay_seconds: float, hold_seconds: float) -> DataFrame:
+    """Valid temperatures of a message stream, copies dropped, with times moved by :func:`hold_open`."""
+    wm = hold_open(messages.select("seq", "ts", "sensor_id", "value"), "ts", delay_seconds, hold_seconds)
     t = extract_temperatures(wm.dropDuplicates(["seq", "ts"]), dedupe=False)
     return t.filter(F.col("temp").isNotNull())
 
@@ -24,7 +26,8 @@ def _sums():
 
 def tumbling_stream(messages: DataFrame, size_seconds: float = 10.0, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
     """10 s window sums of all sensors, each window emitted once when it closes."""
-    return tumbling(temperature_stream(messages, delay_seconds), "ts", size_seconds, [], *_sums())
+    temps = temperature_stream(messages, delay_seconds, size_seconds)
+    return original_times(tumbling(temps, "ts", size_seconds, [], *_sums()), size_seconds)
 
 
 def sliding_stream(
@@ -34,9 +37,9 @@ def sliding_stream(
     delay_seconds: float = DEFAULT_DELAY_SECONDS,
 ) -> DataFrame:
     """Per-sensor sliding sums, each window emitted once when it closes."""
-    return sliding(
-        temperature_stream(messages, delay_seconds), "ts", size_seconds, period_seconds, ["sensor_id"], *_sums()
-    )
+    hold = math.ceil(size_seconds / period_seconds) * period_seconds  # keeps the windows' alignment
+    temps = temperature_stream(messages, delay_seconds, hold)
+    return original_times(sliding(temps, "ts", size_seconds, period_seconds, ["sensor_id"], *_sums()), hold)
 
 
 def watermark_met(messages: DataFrame, delay_seconds: float = 0.0, chunk: int = 1_000_000) -> DataFrame:
