@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tramo import session, tables
 from tramo.operators import decode, traffic
+from tramo.operators.windows import watermark_met
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,40 +216,11 @@ def radar_message_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_message_report(
-    spark: SparkSession, data_dir: str, max_delay_seconds: float = 60.0, chunk: int = 1_000_000
-) -> DataFrame:
-    """Messages more than ``max_delay_seconds`` behind the topic's event-time progress.
-
-    The progress a message meets is the largest ts of all messages with a
-    smaller seq.  That is a running maximum over the whole topic; it is
-    computed without sending the topic to one task: seqs are cut into blocks
-    of ``chunk`` consecutive values, each block takes the running maximum of
-    its own rows, and the maximum of all earlier blocks comes from a small
-    per-block summary.
-    """
-    from pyspark.sql import Window
-
-    msgs = decode.distinct_deliveries(_messages(spark, data_dir).select("seq", "ts", "radar_id"))
-    blocked = msgs.withColumn("_blk", F.col("seq") - F.pmod(F.col("seq"), F.lit(chunk)))
-    block_max = blocked.groupBy("_blk").agg(F.max("ts").alias("_blk_max"))
-    earlier = block_max.select(
-        "_blk",
-        F.max("_blk_max")
-        .over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before"),
-    )
-    w = Window.partitionBy("_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    local = blocked.withColumn("_local", F.max("ts").over(w))
-    joined = local.join(earlier, on="_blk", how="left")
-    wm = F.greatest(F.col("_local"), F.col("_before"))
+def late_message_report(spark: SparkSession, data_dir: str, max_delay_seconds: float = 60.0) -> DataFrame:
+    """Messages more than ``max_delay_seconds`` behind the largest ts of all earlier messages."""
+    met = watermark_met(decode.distinct_deliveries(_messages(spark, data_dir).select("seq", "radar_id", "ts")))
     lateness = (F.unix_micros("watermark_ts") - F.unix_micros("ts")) / F.lit(1_000_000.0)
-    return (
-        joined.select("seq", "radar_id", "ts", wm.alias("watermark_ts"))
-        .filter(F.col("watermark_ts").isNotNull())
-        .select("seq", "radar_id", "ts", "watermark_ts", lateness.alias("lateness_seconds"))
-        .filter(F.col("lateness_seconds") > F.lit(float(max_delay_seconds)))
-    )
+    return met.withColumn("lateness_seconds", lateness).where(F.col("lateness_seconds") > float(max_delay_seconds))
 
 
 def camera_silences(spark: SparkSession, data_dir: str, longest_seconds: int = 3600) -> DataFrame:

@@ -69,18 +69,3 @@ def scale_temperatures(spark: SparkSession, data_dir: str, factors: tuple[int, .
     """Each valid temperature multiplied by the factors in turn (fails on overflow)."""
     t = valid_temperatures(spark, data_dir).select("seq", "temp")
     return grouping.scale(t, "temp", *factors, alias="scaled")
-
-
-def watermarked_tumbling_sum(spark: SparkSession, data_dir: str, size_seconds: float = 10.0) -> DataFrame:
-    """10 s window sums with no allowed lateness, judged message by message in arrival order.
-
-    A valid message is dropped when its window ended at or before the largest
-    ts of all earlier messages (by seq).  The number of dropped messages is
-    reported as the metric ``dropped`` of the observation ``late_messages``,
-    available once the result has been computed (see
-    :func:`tramo.streaming.temperature.windows_without_late`).
-    """
-    from tramo.streaming.temperature import windows_without_late
-
-    sums, _obs = windows_without_late(_messages(spark, data_dir), size_seconds, 0.0)
-    return sums

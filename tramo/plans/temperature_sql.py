@@ -47,3 +47,13 @@ SELECT sensor_id, sum(temp)::BIGINT AS temp_sum, count(*) AS n FROM ({_VALID}) v
 """
 
 SCALE_TEMPERATURES = f"SELECT seq, temp, temp * 2 * 4 AS scaled FROM ({_VALID}) v"
+
+#: Tumbling sums without messages whose window had ended before they arrived.
+TEMPERATURE_IN_TIME = f"""
+WITH m AS (
+  SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS met,
+    time_bucket(INTERVAL 10 SECOND, ts) AS start
+  FROM ({EXTRACT_TEMPERATURE}) t)
+SELECT start, start + INTERVAL 10 SECOND, sum(temp)::BIGINT, count(*) FROM m
+WHERE temp IS NOT NULL AND (met IS NULL OR start + INTERVAL 10 SECOND > met) GROUP BY start
+"""

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tramo.operators.decode import extract_temperatures
-from tramo.operators.windows import hold_open, original_times, sliding, tumbling
+from tramo.operators.windows import hold_open, original_times, sliding, tumbling, watermark_met
+from tramo.sources import sinks
 
 DEFAULT_DELAY_SECONDS = 3 * 3600.0
 
@@ -42,51 +44,63 @@ def sliding_stream(
     return original_times(sliding(temps, "ts", size_seconds, period_seconds, ["sensor_id"], *_sums()), hold)
 
 
-def watermark_met(messages: DataFrame, delay_seconds: float = 0.0, chunk: int = 1_000_000) -> DataFrame:
-    """Each distinct message with the watermark it meets in arrival order.
+def windows_without_late(
+    temperatures: DataFrame, size_seconds: float = 10.0, progress: int | None = None
+) -> DataFrame:
+    """Tumbling sums under a watermark that moves with every message, without allowed lateness.
 
-    The watermark of a message is the largest ts of all messages with a
-    smaller seq, minus the delay.  It is a running maximum over the whole
-    topic, computed in blocks of ``chunk`` consecutive seqs: each block takes
-    the running maximum of its own rows and the maximum of all earlier blocks
-    comes from a small per-block summary, so no task holds the topic.
+    ``temperatures`` holds decoded messages, invalid ones with a null ``temp``.
+    A message is late when its window ends at or before the largest ts of all
+    earlier messages; ``progress`` is that ts before the first one, in microseconds.  Returns, for
+    each window with messages, ``temp_sum`` and ``n`` of those in time, how many
+    valid ones were ``dropped``, and the ``latest`` ts of all.
     """
-    msgs = messages.dropDuplicates()
-    blocked = msgs.withColumn("_blk", F.col("seq") - F.pmod(F.col("seq"), F.lit(chunk)))
-    block_max = blocked.groupBy("_blk").agg(F.max("ts").alias("_blk_max"))
-    earlier = block_max.select(
-        "_blk",
-        F.max("_blk_max").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-    )
-    local = blocked.withColumn(
-        "_local",
-        F.max("ts").over(Window.partitionBy("_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    wm = F.greatest("_local", "_before")
-    if delay_seconds:
-        wm = F.timestamp_micros(F.unix_micros(wm) - F.lit(int(delay_seconds * 1_000_000)))
-    return local.join(earlier, on="_blk", how="left").drop("_blk").withColumn("watermark_ts", wm).drop(
-        "_local", "_before"
+    met = watermark_met(temperatures, progress)
+    size_us = int(size_seconds * 1_000_000)
+    ts_us = F.unix_micros("ts")
+    window_end_us = ts_us - F.pmod(ts_us, F.lit(size_us)) + F.lit(size_us)
+    late = F.coalesce(window_end_us <= F.unix_micros("watermark_ts"), F.lit(False))
+    valid = F.col("temp").isNotNull()
+    return tumbling(
+        met,
+        "ts",
+        size_seconds,
+        [],
+        F.sum(F.when(~late, F.col("temp"))).alias("temp_sum"),
+        F.count_if(valid & ~late).alias("n"),
+        F.count_if(valid & late).alias("dropped"),
+        F.max("ts").alias("latest"),
     )
 
 
-def windows_without_late(
-    messages: DataFrame, size_seconds: float = 10.0, delay_seconds: float = 0.0
-) -> tuple[DataFrame, Observation]:
-    """Tumbling sums with late messages dropped by the per-message watermark rule.
+WINDOW_PARTS = (
+    "window_start TIMESTAMP, window_end TIMESTAMP, temp_sum BIGINT, n BIGINT, dropped BIGINT, latest TIMESTAMP"
+)
+
 
-    A valid message is dropped when its window ends at or before the
-    watermark it meets.  Returns the sums and an observation whose metric
-    ``dropped`` counts the dropped messages once the result is computed.
+def start_windows_without_late(
+    messages: DataFrame, path: str, checkpoint: str, size_seconds: float = 10.0
+) -> StreamingQuery:
+    """Run :func:`windows_without_late` on a stream that arrives in seq order.
+
+    Each micro-batch stores its share of the windows under ``path``; read them
+    with :func:`window_sums`.  Query listeners receive the number of late
+    messages of each batch as the metric ``dropped`` of ``late_messages``.
     """
-    met = watermark_met(messages.select("seq", "ts", "sensor_id", "value"), delay_seconds)
-    temps = extract_temperatures(met, dedupe=False, keep=("watermark_ts",))
-    valid = temps.filter(F.col("temp").isNotNull())
-    size_us = int(size_seconds * 1_000_000)
-    ts_us = F.unix_micros("ts")
-    window_end_us = ts_us - F.pmod(ts_us, F.lit(size_us)) + F.lit(size_us)
-    late = F.col("watermark_ts").isNotNull() & (window_end_us <= F.unix_micros("watermark_ts"))
-    obs = Observation("late_messages")
-    flagged = valid.withColumn("_late", late).observe(obs, F.count_if(F.col("_late")).alias("dropped"))
-    kept = flagged.filter(~F.col("_late"))
-    return tumbling(kept, "ts", size_seconds, [], *_sums()), obs
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        progress = None
+        if sinks.path_exists(batch.sparkSession, path):
+            parts = batch.sparkSession.read.schema(f"{WINDOW_PARTS}, batch_id BIGINT").parquet(path)
+            progress = parts.where(F.col("batch_id") < batch_id).agg(F.unix_micros(F.max("latest"))).first()[0]
+        windows = windows_without_late(extract_temperatures(batch), size_seconds, progress)
+        counted = windows.observe("late_messages", F.sum("dropped").alias("dropped"))
+        sinks.write_batch_idempotently(counted, path, batch_id)
+
+    return messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process).start()
+
+
+def window_sums(parts: DataFrame) -> DataFrame:
+    """Window sums of all messages in time, from the shares of all micro-batches."""
+    sums = parts.groupBy("window_start", "window_end").agg(F.sum("temp_sum").alias("temp_sum"), F.sum("n").alias("n"))
+    return sums.where("n > 0")
