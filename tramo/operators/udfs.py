@@ -12,7 +12,6 @@ from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def ship_package() -> None:
@@ -159,7 +158,3 @@ def generate_rows(df: DataFrame, udtf_class: type, *arg_cols: str, keep: tuple[s
     args = ", ".join(f"i.`{c}`" for c in arg_cols)
     select = f"{kept}, g.*" if kept else "g.*"
     return spark.sql(f"SELECT {select} FROM {view} AS i, LATERAL {name}({args}) AS g")
-
-
-def lit_none(type_name: str):
-    return F.lit(None).cast(type_name)
