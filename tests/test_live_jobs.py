@@ -9,10 +9,13 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from tramo import tables
+from tramo.functions.messages import encode_json
 from tramo.operators.photos import fetch_photos
-from tramo.sources.sinks import TableSchemaError
+from tramo.sources.sinks import TableSchemaError, read_evidence
 from tramo.sources.streams import drain, message_stream
+from tramo.sources.topics import Topic
 from tramo.streaming import enforcement, ingest, speed
+from tramo.streaming.board import CameraBoard
 
 EPOCH = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -73,7 +76,7 @@ def test_ticket_gets_a_photo_that_arrived_after_the_start(spark, base):
         return spark.createDataFrame([row], enforcement.NOTICE_SCHEMA.split(", license_plate")[0])
 
     outputs = enforcement.EnforcementOutputs(
-        *[f"{base}/{name}" for name in ("verdicts", "messages", "quarantine", "evidence", "checkpoints")],
+        f"{base}/verdicts", Topic(f"{base}/messages"), f"{base}/quarantine", f"{base}/evidence", f"{base}/checkpoints",
         warehouse_table=_table(spark, base, enforcement.NOTICE_SCHEMA),
     )
     add_photo(1, "a")
@@ -86,6 +89,28 @@ def test_ticket_gets_a_photo_that_arrived_after_the_start(spark, base):
     spark.catalog.refreshTable(outputs.warehouse_table)
     for rows in (spark.table(outputs.warehouse_table), enforcement.read_batches(spark, outputs.verdicts)):
         assert sorted(tuple(r) for r in rows.select("vehicle_id", "image_url", "license_plate").collect()) == want
+    assert sorted(r["vehicle_id"] for r in read_evidence(spark, f"{outputs.evidence}/radar_id=cam").collect()) == ["a", "b"]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "json", "text"])
+def test_board_counts_each_published_verdict_once(spark, base, fmt):
+    def message(vehicle, start, ticketed):
+        begin, end = EPOCH + timedelta(seconds=start), EPOCH + timedelta(seconds=start + 12)
+        return ("cam", vehicle, begin, end, 50.0, [1.0, 2.0], 3, ticketed, None, f"url\n{vehicle}")
+
+    def publish(batch_id, *messages):
+        verdicts = spark.createDataFrame(messages, enforcement.NOTICE_SCHEMA)
+        topic.publish(verdicts.select(encode_json(*enforcement.NOTICE_COLUMNS).alias("value")), batch_id)
+
+    topic = Topic(f"{base}/topic", fmt, {"maxFilesPerTrigger": "1"})
+    late, early = message("a", 100, True), message("b", 0, True)
+    publish(0, late, message("c", 200, False))
+    for batch_id in (1, 2):  # the second run starts from the checkpoint and finds copies of known verdicts
+        publish(batch_id, early, late)
+        camera_board = CameraBoard(spark, f"{base}/board")
+        drain(camera_board.start(topic.stream(spark), f"{base}/checkpoint"))
+    row = camera_board.read().drop("last_fined_at").collect()
+    assert [tuple(r) for r in row] == [("cam", 3, 2, "a", 50.0, [1.0, 2.0], None, "url\na")]
 
 
 def test_row_behind_the_watermark_counts_while_its_window_is_open(spark, base):

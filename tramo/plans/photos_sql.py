@@ -72,6 +72,18 @@ EVIDENCE_ARCHIVE = f"""
 SELECT radar_id, vehicle_id, window_start, photo_id, image_url, image FROM ({_NOTICES}) n WHERE image IS NOT NULL
 """
 
+VERDICT_TOPIC_BOARD = f"""
+WITH v AS (SELECT * FROM ({SPEED_VERDICTS}) x),
+t AS (
+  SELECT v.*, n.license_plate, n.image_url,
+    row_number() OVER (PARTITION BY v.radar_id ORDER BY v.window_end DESC, v.vehicle_id DESC) AS rn
+  FROM v JOIN ({_NOTICES}) n
+    ON n.radar_id = v.radar_id AND n.vehicle_id = v.vehicle_id AND n.window_start = v.window_start),
+c AS (SELECT radar_id, count(*) AS passes, count(*) FILTER (WHERE is_Ticketed) AS fined FROM v GROUP BY radar_id)
+SELECT c.*, t.window_end AS last_fined_at, t.vehicle_id, t.avg_speed, t.coordinates, t.license_plate, t.image_url
+FROM c LEFT JOIN t ON t.radar_id = c.radar_id AND t.rn = 1
+"""
+
 VEHICLE_RECORD = f"""
 WITH v AS (
   SELECT vehicle_id, list(radar_id ORDER BY window_start, radar_id) AS r,

@@ -4,6 +4,7 @@ evidence archives, and idempotent per-batch writes for streaming jobs."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -53,18 +54,22 @@ def append_to_table(df: DataFrame, table: str, expected: StructType | str | None
     df.select(*order).write.insertInto(table)
 
 
-def write_batch_idempotently(df: DataFrame, root: str, batch_id: int, partition_col: str = "batch_id") -> None:
+def write_batch_idempotently(
+    df: DataFrame, root: str, batch_id: int, within: Sequence[str] = (), fmt: str = "parquet"
+) -> None:
     """Write one micro-batch so that a retry of the same batch replaces, not duplicates.
 
-    Rows land in ``root/batch_id=<id>``; with dynamic partition overwrite a
-    retried batch overwrites only its own partition.
+    Rows land in ``root/batch_id=<id>``, below one folder level for each column
+    of ``within``; with dynamic partition overwrite a retried batch overwrites
+    only its own partitions.
     """
     (
-        df.withColumn(partition_col, F.lit(int(batch_id)))
+        df.withColumn("batch_id", F.lit(int(batch_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(root)
+        .partitionBy(*within, "batch_id")
+        .format(fmt)
+        .save(root)
     )
 
 
@@ -101,7 +106,7 @@ EVIDENCE_SCHEMA = (
 
 
 def read_evidence(spark: SparkSession, path: str) -> DataFrame:
-    """Photos archived by :func:`write_evidence`; camera ids stay strings."""
+    """Photos archived per camera, by :func:`write_evidence` or a live job; camera ids stay strings."""
     columns = StructType.fromDDL(EVIDENCE_SCHEMA).fieldNames()
     return spark.read.schema(EVIDENCE_SCHEMA).parquet(path).select(*columns)
 
