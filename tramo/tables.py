@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 RADAR_MESSAGES = "radar_messages"
 RADAR_SITES = "radar_sites"
 RADAR_PHOTOS = "radar_photos"
+PLATE_PHOTOS = "plate_photos"
 TEMPERATURE_MESSAGES = "temperature_messages"
 TEXT_LINES = "text_lines"
 PLACES = "places"
