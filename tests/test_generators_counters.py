@@ -11,7 +11,8 @@ from pyspark.sql.functions import udtf
 from tramo.functions.geometry import InvalidSectionError, waypoints
 from tramo.operators.traffic import observe_verdict_counts
 from tramo.operators.udfs import generate_rows
-from tramo.sources.files import literal_table, read_text
+from tramo.sources.files import console_stream, literal_table, read_text, show
+from tramo.sources.streams import drain
 
 
 @udtf(returnType="pos INT, text STRING")
@@ -51,3 +52,14 @@ def test_text_and_literal_sources(spark, scratch):
         fh.write("En un lugar de la Mancha,\nen  otra\n")
     assert [r["value"] for r in read_text(spark, path).collect()] == ["En un lugar de la Mancha,", "en  otra"]
     assert literal_table(spark, [("User1", 1)], "user STRING, value BIGINT").count() == 1
+
+
+def test_console_shows_whole_values(spark, scratch, capsys):
+    rows = literal_table(spark, [("a" * 40,), ("b",)], "value STRING")
+    show(rows, n=1)
+    assert "a" * 40 in capsys.readouterr().out
+    folder = os.path.join(scratch, "console")
+    rows.write.parquet(f"{folder}/in")
+    stream = spark.readStream.schema("value STRING").parquet(f"{folder}/in")
+    query = drain(console_stream(stream, f"{folder}/checkpoint"))
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2
