@@ -7,11 +7,12 @@ failure costs one stage at most.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tramo.llm.common import saved
 from tramo.llm.exact_dedup import DigestIndex, new_documents
-from tramo.llm.language import UNKNOWN, identify, learn_profiles
+from tramo.llm.language import DIMENSIONS, UNKNOWN, identify, learn_profiles
 from tramo.llm.near_dedup import drop_near_duplicates
 from tramo.llm.packing import pack_documents
 from tramo.llm.secret_scan import mask_secrets
@@ -21,7 +22,9 @@ from tramo.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: no text, or no letters in it."""
-    profiles = learn_profiles(docs.select("doc_id", "text", "lang"))
+    labelled = docs.select("doc_id", "text", "lang").where(f"lang <> '{UNKNOWN}'")
+    # If no language is labelled, a single stand-in takes every text with letters.
+    profiles = learn_profiles(labelled) or {"any": np.ones(DIMENSIONS)}
     return identify(docs, profiles).where(f"lang_pred <> '{UNKNOWN}'").select(*docs.columns)
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tramo.llm import chat_format, exact_dedup, language, near_dedup, nearest, packing, passages, quality, secret_scan
 from tramo.llm.components import components
 from tramo.session import run_dir
@@ -155,3 +156,11 @@ def test_classifiers_on_odd_rows(spark):
     assert {r.lang_pred for r in language.identify(docs, language.learn_profiles(docs)).collect()} == {"und"}
     model = quality.learn_quality(docs.withColumn("quality", F.lit(None).cast("int")))
     assert all(0 <= r.score <= 1 for r in quality.score_quality(docs, model).collect())
+
+
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_language_stage_keeps_texts_with_letters(spark, lang):
+    docs = make(spark, [None, "", "123 ...", "word", "слово 1"]).withColumn("lang", F.lit(lang).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == ["word", "слово 1"]
