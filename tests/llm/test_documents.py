@@ -104,6 +104,28 @@ def test_secrets(spark):
     assert secret_scan.find_secrets(make(spark, [])).count() == 0
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Made-up keys: random characters, no real credential.
+    pick = random.Random(7)
+    lines = ["".join(pick.choices("ABCxyz0189+/", k=n)) for n in [64] * 20 + [18]]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    coded = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    key = "\n".join(lines)
+    cases = {
+        f"a\n{begin}\n{key}\n{end}\nsome text": "a\n<private_key>\nsome text",
+        f"a\n{begin}\n{coded}{key}\n{end}\nsome text": "a\n<private_key>\nsome text",
+        f"a\n{begin}\n{key}\nsome text": "a\n<private_key>\nsome text",
+        f"a\r\n{begin}\r\n{coded}{key}": "a\r\n<private_key>",
+        "'" + f"{begin}\n{key}\n".replace("\n", "\\n") + "' some text": "'<private_key>\\n' some text",
+        f"{begin}\n{key}\n\nsome text\n{begin}\n{key}\n{end}": "<private_key>\n\nsome text\n<private_key>",
+        f"{begin} starts a key": "<private_key> starts a key",
+        f"{begin}\n" + f"{key}\n" * 1000 + "some text": "<private_key>\nsome text",
+        f"{begin}\n" + "a-b\n" * 100_000 + end: "<private_key>",
+    }
+    masked = secret_scan.mask_secrets(make(spark, list(cases))).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == list(cases.values())
+
+
 def test_chat_round_trip(spark):
     texts = ["\\### <|end|>\n <\\|", "", None, "a\\\\<|turn|>b", "<|text|>"]
     events = [(1, t, 1, s, "delta", "assistant" if t % 2 else "user", x) for t, x in enumerate(texts) for s in (0, 0)]

@@ -35,6 +35,18 @@ class Rule:
     least: int = 1
 
 
+#: A private key from its BEGIN line through its END line.  If another marker or the
+#: end of the text comes first, it goes on through the base64 that follows: runs of 24
+#: or more characters, and shorter ones that fill the next line.  Line ends may be
+#: written as \n.  Possessive repeats keep Java from recursing on long keys.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:[\r\n]|\\[rn])++(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    r"""(?:(?:[\t\r\n\x20"'>]|\\[rn])*+[A-Za-z0-9+/=]{24,}+"""
+    r"""|[\t\x20"']*+(?:\r?\n|(?:\\r)?\\n)[\t\x20"'>]*+[A-Za-z0-9+/=]++(?![\t\x20]*+[^\t\x20\r\n\\"']))*+)"""
+)
+
 BASE_RULES = (
     Rule(
         "assign",
@@ -47,7 +59,7 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 RULES = BASE_RULES + (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("forge_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
