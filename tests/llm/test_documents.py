@@ -147,6 +147,17 @@ def test_packing_keeps_every_character(spark, texts):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_packing_with_null_and_repeated_ids(spark):
+    big = 2**60 + 1
+    rows = [(None, "a" * 3000), (None, "b" * 20_000), (None, "a" * 3000), (big, "c" * 10), (big, "d" * 16_000), (big, "c" * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    packed = packing.pack_documents(docs).collect()
+    assert all(len(r.text) == r.n_chars <= r.capacity for r in packed)
+    assert sorted("".join(r.text for r in packed)) == sorted("".join(t for _, t in rows))
+    assert {i for r in packed for i in r.doc_ids} == {None, big}
+    assert packing.place_pieces(docs).select("row").distinct().count() == len(rows)
+
+
 def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(300, 8)).astype(np.float32)

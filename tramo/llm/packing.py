@@ -16,7 +16,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramo.llm.common import documents, saved, text_or_empty
@@ -70,39 +71,53 @@ def best_fit(sizes: np.ndarray, lengths: Sequence[int]) -> tuple[np.ndarray, np.
     return place, permitted[np.searchsorted(permitted, used)]
 
 
+def _numbered(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """The columns with a unique ``row``, which stays the same only once it is saved."""
+    return docs.select(F.monotonically_increasing_id().alias("row"), *columns)
+
+
 def place_pieces(docs: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFrame:
     """Assign every document, in pieces if it is long, to a sequence.
 
     Returns one row per piece: doc_id, row (tells apart documents that share an
-    id), start and size (code points of the text), sequence_id, capacity and
+    id or have none), start and size (code points of the text), sequence_id, capacity and
     position (order within the sequence).  Null and empty texts have no piece.
     Only ids and lengths are shuffled.
     """
+    return _place(_numbered(docs, "doc_id", "text"), lengths)
+
+
+def _place(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """``place_pieces`` for documents that have their ``row`` already."""
     longest = max(lengths)
     n_chars = F.length(text_or_empty())
     pieces = saved(
-        docs.select("doc_id", n_chars.alias("n_chars"))
+        rows.select("doc_id", "row", n_chars.alias("n_chars"))
         .where("n_chars > 0")
-        .select("doc_id", "n_chars", F.explode(F.sequence(F.lit(0), F.col("n_chars") - 1, F.lit(longest))).alias("start"))
-        .select("doc_id", "start", F.least(F.col("n_chars") - F.col("start"), F.lit(longest)).alias("size")),
+        .select("doc_id", "row", "n_chars", F.explode(F.sequence(F.lit(0), F.col("n_chars") - 1, F.lit(longest))).alias("start"))
+        .select("doc_id", "row", "start", F.least(F.col("n_chars") - F.col("start"), F.lit(longest)).alias("size")),
         "pieces",
     )
     shards = max(1, -(-pieces.count() // SHARD_PIECES))
-    key = docs.schema["doc_id"].dataType.simpleString()
-
-    def pack(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["size", "doc_id", "start"], ascending=[False, True, True], kind="stable")
-        place, capacity = best_fit(shard["size"].to_numpy(), lengths)
-        shard["sequence_id"] = place * shards + shard["shard"]
-        shard["capacity"] = capacity[place]
-        shard["position"] = shard.groupby("sequence_id").cumcount()
-        return shard.drop(columns="shard")
-
-    # The hash of id and offset spreads documents that share an id, too.
+    key = rows.schema["doc_id"].dataType.simpleString()
+
+    def pack(shard: pa.Table) -> pa.Table:
+        # Arrow, as pandas would turn ids into floats where one is null.
+        shard = shard.sort_by([("size", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("row", "ascending")])
+        place, capacity = best_fit(shard.column("size").to_numpy(), lengths)
+        placed = {
+            "sequence_id": pa.array(place * shards + shard.column("shard")[0].as_py(), pa.int64()),
+            "capacity": pa.array(capacity[place], pa.int32()),
+            "position": pa.array(pd.Series(place).groupby(place).cumcount().to_numpy(), pa.int32()),
+        }
+        return pa.table({c: shard.column(c) for c in ("doc_id", "row", "start", "size")} | placed)
+
+    # The hash of id and offset spreads documents that share an id, too; without an id, the row does.
+    spread = F.xxhash64("doc_id", "start", "size", F.when(F.col("doc_id").isNull(), F.col("row")))
     return (
-        pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "size"), F.lit(shards)))
+        pieces.withColumn("shard", F.pmod(spread, F.lit(shards)))
         .groupBy("shard")
-        .applyInPandas(pack, f"doc_id {key}, start int, size int, sequence_id long, capacity int, position int")
+        .applyInArrow(pack, f"doc_id {key}, row long, start int, size int, sequence_id long, capacity int, position int")
     )
 
 
@@ -110,12 +125,14 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFra
     """Training sequences: sequence_id, capacity, n_chars, doc_ids and text.
 
     ``text`` joins the pieces in order.  Each document of the input belongs to
-    one sequence or, if it is longer than any, to several.  Ids must be unique.
+    one sequence or, if it is longer than any, to several.  Ids may be null or
+    repeated.
     """
-    places = place_pieces(docs, lengths)
+    rows = saved(_numbered(docs, "doc_id", "text"), "rows")
     piece = F.struct("position", "doc_id", F.expr("substring(text, start + 1, size)").alias("text"))
     return (
-        places.join(docs.select("doc_id", "text"), "doc_id")
+        _place(rows, lengths)
+        .join(rows.select("row", "text"), "row")
         .groupBy("sequence_id", "capacity")
         .agg(F.sum("size").alias("n_chars"), F.sort_array(F.collect_list(piece)).alias("pieces"))
         .select(
