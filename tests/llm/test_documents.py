@@ -191,6 +191,16 @@ def test_classifiers_on_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in quality.score_quality(docs, model).collect())
 
 
+def test_rare_language_is_learnt_beside_a_large_one(spark):
+    rows = [(i, f"alpha beta {i}", "xx") for i in range(3000)] + [(3000 + i, "zeta theta", "yy") for i in range(3)]
+    rows += [(4000 + i, "123", "yy") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    profiles = language.learn_profiles(docs, most=30)
+    assert set(profiles) == {"xx", "yy"}
+    alone = language.learn_profiles(docs.where("lang = 'yy'"))
+    assert np.allclose(profiles["yy"], alone["yy"])
+
+
 @pytest.mark.parametrize("lang", [None, "und"])
 def test_language_stage_keeps_texts_with_letters(spark, lang):
     docs = make(spark, [None, "", "123 ...", "word", "слово 1"]).withColumn("lang", F.lit(lang).cast("string"))

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramo.llm.common import documents
-from tramo.llm.training import sample_labelled
+from tramo.llm.training import sample_each_label
 from tramo.tables import read_table
 
 DIMENSIONS = 1024
-#: Labelled texts that profiles are learnt from, at most.
+#: Labelled texts that the profile of each language is learnt from, about, at most.
 TRAINING_TEXTS = 10_000
 #: Returned for texts without letters.
 UNKNOWN = "und"
@@ -76,7 +76,8 @@ class TextVectors:
 def learn_profiles(labelled: DataFrame, most: int = TRAINING_TEXTS) -> dict[str, np.ndarray]:
     """One vector per language from rows with doc_id, text and lang.
 
-    Rows with a null language are left out; about ``most`` rows are used.
+    Rows with a null language are left out.  About ``most`` texts of each language
+    are used, and all of a language that has fewer, however large the others are.
     """
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +92,8 @@ def learn_profiles(labelled: DataFrame, most: int = TRAINING_TEXTS) -> dict[str,
             ["lang", "vector"],
         )
 
-    chosen = sample_labelled(labelled.where("lang IS NOT NULL"), "doc_id", most)
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    chosen = sample_each_label(usable, "lang", ["doc_id", "text"], most)
     parts = chosen.select("text", "lang").mapInArrow(bundle, "lang string, vector array<double>")
     sums = parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
     profiles: dict[str, np.ndarray] = {}

@@ -13,3 +13,13 @@ def sample_labelled(rows: DataFrame, key: str, most: int) -> DataFrame:
         return rows
     buckets = 1_000_000
     return rows.where(F.pmod(F.xxhash64(key), F.lit(buckets)) < buckets * most // count)
+
+
+def sample_each_label(rows: DataFrame, label: str, keys: list[str], most: int) -> DataFrame:
+    """About ``most`` rows of each label, or all of a label that has fewer, chosen by the hash of their keys."""
+    large = rows.groupBy(label).count().where(F.col("count") > most).collect()  # one row per label
+    if not large:
+        return rows
+    shares = F.create_map(*[F.lit(x) for value, count in large for x in (value, most / count)])
+    drawn = F.pmod(F.xxhash64(*keys), F.lit(2**40)) / 2**40
+    return rows.where(drawn < F.coalesce(shares[F.col(label)], F.lit(1.0)))
