@@ -12,19 +12,23 @@ bound reaches a score ``floor`` grow.  If enough phrases at or above it survive,
 the list is settled, ties included; if not, the floor of that language falls and
 more phrases grow.
 
-Workers count phrases per block of text and look up what may grow in bit sets of
-a fixed size.  A false match there only counts a phrase in vain.
+Most phrases are rare, so each length is counted twice: first by hash, which leaves
+out phrases that cannot be frequent, then the rest word by word, exactly.  What
+is left over or may grow reaches the workers as a set of bits of limited size.  A
+false match there only counts a phrase in vain.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,9 +46,11 @@ COVERED_PERCENT = 80
 #: The first floor is the score of the pair at this multiple of the list's length; each later one goes as much further.
 FRONTIER = 4
 #: Characters that a worker splits into words at once; bounds its memory.
-BLOCK_BYTES = 16_000_000
-#: Size of a set of phrases that may grow, as a power of two: 8 MB, at any size of the corpus.
-SET_BITS = 26
+BLOCK_CHARACTERS = 8_000_000
+#: Hashes that one task adds up, about.
+PART_HASHES = 4_000_000
+#: Most bits in a set of phrases, as a power of two (128 MB).  Beyond some 10^8 phrases it lets more pass.
+SET_BITS = 30
 
 #: These end a piece of text; no phrase reaches over them.
 ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -62,7 +68,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, list[str]]]:
     """The texts of each language, in blocks of limited size."""
     table = pd.DataFrame({"lang": batch.column(0).to_pylist(), "text": batch.column(1).to_pylist()})
     for lang, texts in table.groupby("lang", sort=False)["text"]:
-        part = texts.str.len().cumsum() // BLOCK_BYTES
+        part = texts.str.len().cumsum() // BLOCK_CHARACTERS
         for _, block in texts.groupby(part):
             yield lang, block.tolist()
 
@@ -72,75 +78,131 @@ def phrase_codes(lang: str, words: np.ndarray, length: int) -> np.ndarray:
     return run_hashes(words, length, seed=int(word_hashes([lang.encode()])[0]))
 
 
-def in_set(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    at = codes >> np.uint64(64 - SET_BITS)
-    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
-
-
 def phrase_set(phrases: DataFrame) -> np.ndarray:
-    """The phrases' codes as a set of bits; its size does not depend on their number."""
-    place = F.shiftrightunsigned("code", 64 - SET_BITS)
+    """The codes of the phrases as a set of bits, some 16 for each phrase, up to the limit."""
+    size = min(SET_BITS, max(15, phrases.count().bit_length() + 4))
+    place = F.shiftrightunsigned("code", 64 - size)
     bit = place.bitwiseAND(F.lit(2**15 - 1))
-    words = phrases.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
-    bits = np.zeros(2**SET_BITS // 8, np.uint8)
-    for part, part_bits in words.collect():  # 2,048 rows of 4 KB at most
+    parts = phrases.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    bits = np.zeros(2**size // 8, np.uint8)
+    for part, part_bits in parts.collect():  # as large as the set at most
         bits[part * 4096 : (part + 1) * 4096] = np.frombuffer(part_bits, np.uint8)
     return bits
 
 
-def count_phrases(docs: DataFrame, length: int, frequent: DataFrame | None = None, growing: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """lang, phrase, code and n (occurrences) of the runs of ``length`` words within pieces.
+def in_set(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    at = codes >> np.uint64(61 - (len(bits).bit_length() - 1))
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
+
+
+@dataclass(frozen=True)
+class Part:
+    """A condition on a phrase: its ``length`` words from ``start`` on are in the set."""
+
+    phrases: Broadcast
+    length: int
+    start: int = 0
+
 
-    ``docs`` has lang and text.  With ``frequent`` (words, or from three words on
-    pairs of words), only phrases are counted whose words, or pairs, are all among
-    them.  With ``growing``, besides, either the beginning must be in its first table
-    or the end in its second, both one word shorter.  A few others may be counted,
-    too, but none in part.
+@dataclass
+class Block:
+    """The words of some texts of one language, and where the phrases to count begin."""
+
+    lang: str
+    words: np.ndarray
+    dictionary: pa.Array
+    codes: dict[int, np.ndarray]
+    starts: np.ndarray
+
+
+def _phrases(batches: Iterator[pa.RecordBatch], length: int, conditions: list[list[Part]]) -> Iterator[Block]:
+    """Blocks with the phrases of ``length`` words that meet one part of each condition."""
+    for batch in batches:
+        for lang, texts in _blocks(batch):
+            words, dictionary = _words(texts)
+            hashes = word_hashes([w.encode() for w in dictionary.to_pylist()])[words]
+            inside = np.r_[0, np.cumsum(words == 0)]
+            starts = np.flatnonzero(inside[length:] == inside[:-length])
+            codes = {k: phrase_codes(lang, hashes, k) for k in {length, *(p.length for c in conditions for p in c)}}
+            for condition in conditions:
+                met = [in_set(p.phrases.value, codes[p.length][starts + p.start]) for p in condition]
+                starts = starts[np.logical_or.reduce(met)]
+            if len(starts):
+                yield Block(lang, words, dictionary, codes, starts)
+
+
+def _maybe_frequent(docs: DataFrame, length: int, conditions: list[list[Part]], least: int) -> DataFrame:
+    """Codes (their upper bits) of all phrases with ``least`` or more occurrences, and of a few others.
+
+    Each block sends its different codes, sorted and cut into ranges; a task adds up one range.
+    """
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    range_bits = min(30, (characters // (6 * PART_HASHES)).bit_length())
+    enough = np.min_scalar_type(least)  # a higher count decides no more than ``least``
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _phrases(batches, length, conditions):
+            codes = np.sort(block.codes[length][block.starts]) >> np.uint64(32 - range_bits)
+            first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+            counts = np.minimum(np.diff(np.r_[first, len(codes)]), least).astype(enough)
+            codes = codes[first]
+            ranges, at = np.unique(codes >> np.uint64(32), return_index=True)
+            bounds = [*at.tolist(), len(codes)]
+            cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ranges.astype(np.int64)), cut(codes.astype(np.uint32)), cut(counts)], ["range", "codes", "counts"]
+            )
+
+    def add(part: pa.Table) -> pa.Table:
+        codes = np.frombuffer(b"".join(part.column("codes").to_pylist()), np.uint32)
+        counts = np.frombuffer(b"".join(part.column("counts").to_pylist()), enough)
+        order = np.argsort(codes)
+        codes = codes[order]
+        first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+        often = codes[first[np.add.reduceat(counts[order], first, dtype=np.int64) >= least]].astype(np.uint64)
+        whole = (np.uint64(part.column("range")[0].as_py() << 32) | often) << np.uint64(32 - range_bits)
+        return pa.table({"code": whole.view(np.int64)})
+
+    sent = docs.mapInArrow(send, "range long, codes binary, counts binary")
+    return sent.groupBy("range").applyInArrow(add, "code long")
+
+
+def count_phrases(docs: DataFrame, length: int, conditions: list[list[Part]], least: int) -> DataFrame:
+    """lang, phrase, code and n (occurrences) of the frequent runs of ``length`` words within pieces.
+
+    ``docs`` has lang and text.  A phrase must meet one part of each condition.  The
+    phrase "" of a language, given with single words, counts all its words.
     """
     ship_package()
-    share = docs.sparkSession.sparkContext.broadcast
-    parts = min(2, length - 1)
-    frequent = share(phrase_set(frequent)) if frequent else None
-    growing = [share(phrase_set(phrases)) for phrases in growing or ()]
+    often = Part(_shared(saved(_maybe_frequent(docs, length, conditions, least), "codes")), length)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, texts in _blocks(batch):
-                words, dictionary = _words(texts)
-                hashes = word_hashes([w.encode() for w in dictionary.to_pylist()])[words]
-                inside = np.r_[0, np.cumsum(words == 0)]
-                start = np.flatnonzero(inside[length:] == inside[:-length])
-                if frequent:
-                    may_occur = in_set(frequent.value, phrase_codes(lang, hashes, parts))
-                    for k in range(length - parts + 1):
-                        start = start[may_occur[start + k]]
-                if growing:
-                    codes = phrase_codes(lang, hashes, length - 1)
-                    begins, ends = (in_set(phrases.value, codes) for phrases in growing)
-                    start = start[begins[start] | ends[start + 1]]
-                if not len(start):
-                    continue
-                # Numbers of pairs of words keep the keys of longer phrases exact within 64 bits.
-                key = words[start].astype(np.int64)
-                for k in range(1, length):
-                    key = pd.factorize(key)[0] * len(dictionary) + words[start + k]
-                which, different = pd.factorize(key)
-                example = np.empty(len(different), np.int64)
-                example[which] = start
-                columns = [dictionary.take(pa.array(words[example + k])) for k in range(length)]
-                phrase = pc.binary_join_element_wise(*columns, pa.scalar(" ", dictionary.type))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([lang] * len(example)),
-                        phrase.cast(pa.string()),
-                        pa.array(phrase_codes(lang, hashes, length)[example].view(np.int64)),
-                        pa.array(np.bincount(which).astype(np.int64)),
-                    ],
-                    ["lang", "phrase", "code", "n"],
-                )
+        for block in _phrases(batches, length, [] if length == 1 else [*conditions, [often]]):
+            starts, total = block.starts, len(block.starts)
+            if length == 1:
+                starts = starts[in_set(often.phrases.value, block.codes[1][starts])]
+            # Numbers of shorter phrases keep the keys of longer ones exact within 64 bits.
+            key = block.words[starts].astype(np.int64)
+            for k in range(1, length):
+                key = pd.factorize(key)[0] * len(block.dictionary) + block.words[starts + k]
+            which, different = pd.factorize(key)
+            example = np.empty(len(different), np.int64)
+            example[which] = starts
+            words = [block.dictionary.take(pa.array(block.words[example + k])) for k in range(length)]
+            phrases = pc.binary_join_element_wise(*words, pa.scalar(" ", block.dictionary.type)).cast(pa.string()).to_pylist()
+            codes, counts = block.codes[length][example].view(np.int64).tolist(), np.bincount(which).tolist()
+            if length == 1:
+                phrases, codes, counts = [*phrases, ""], [*codes, 0], [*counts, total]
+            yield pa.RecordBatch.from_pydict(
+                {"lang": [block.lang] * len(phrases), "phrase": phrases, "code": codes, "n": counts}
+            )
 
     counted = docs.mapInArrow(count, "lang string, phrase string, code long, n long")
-    return counted.groupBy("lang", "phrase").agg(F.first("code").alias("code"), F.sum("n").alias("n"))
+    return counted.groupBy("lang", "phrase").agg(F.first("code").alias("code"), F.sum("n").alias("n")).where(f"n >= {least} OR phrase = ''")
+
+
+def _shared(phrases: DataFrame) -> Broadcast:
+    return phrases.sparkSession.sparkContext.broadcast(phrase_set(phrases))
 
 
 def _scored(phrases: DataFrame, counts: DataFrame, length: int) -> DataFrame:
@@ -205,11 +267,14 @@ def _growing(phrases: DataFrame, frequent: DataFrame, floors: DataFrame) -> tupl
 def _phrases_from(docs: DataFrame, frequent: DataFrame, pairs: DataFrame, floors: DataFrame, least: int) -> DataFrame:
     """All phrases whose score reaches their language's floor and that no longer one covers."""
     level, counts, found = pairs, frequent.select("lang", "phrase", "n"), []
+    often = _shared(pairs)
     for length in range(2, LONGEST + 1):
         good = level.join(floors, "lang").where("score >= floor").drop("floor")
         if length < LONGEST:
-            longer = count_phrases(docs, length + 1, pairs, _growing(level, frequent, floors)).where(f"n >= {least}")
-            longer = saved(longer, "phrases")
+            beginnings, endings = map(_shared, _growing(level, frequent, floors))
+            conditions = [[Part(often, 2, k)] for k in range(length)]
+            conditions.append([Part(beginnings, length), Part(endings, length, 1)])
+            longer = saved(count_phrases(docs, length + 1, conditions, least), "phrases")
             good = _without_covered(good, longer, length)
             counts = counts.union(level.select("lang", "phrase", "n"))
             # A phrase with a part that was not counted is out of the bounds, so it cannot reach the floor.
@@ -228,10 +293,11 @@ def collocations(docs: DataFrame, best: int = BEST, least: int = LEAST_COUNT) ->
     text count each time.  Only the columns lang and text are used.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_or_empty().alias("text"))
-    words = saved(count_phrases(docs, 1), "words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = words.where(f"n >= {least}")
-    pairs = saved(_scored(count_phrases(docs, 2, frequent).where(f"n >= {least}"), frequent, 2), "pairs")
+    words = saved(count_phrases(docs, 1, [], least), "words")
+    totals = words.where("phrase = ''").select("lang", F.col("n").alias("total"))
+    frequent = words.where("phrase <> ''")
+    often = _shared(frequent)
+    pairs = saved(_scored(count_phrases(docs, 2, [[Part(often, 1)], [Part(often, 1, 1)]], least), frequent, 2), "pairs")
 
     settled, frontier = [], FRONTIER * best
     while True:
