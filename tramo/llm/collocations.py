@@ -177,7 +177,7 @@ def count_phrases(docs: DataFrame, length: int, conditions: list[list[Part]], le
     often = Part(_shared(saved(_maybe_frequent(docs, length, conditions, least), "codes")), length)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _phrases(batches, length, [] if length == 1 else [*conditions, [often]]):
+        for block in _phrases(batches, length, [] if length == 1 else [[often]]):
             starts, total = block.starts, len(block.starts)
             if length == 1:
                 starts = starts[in_set(often.phrases.value, block.codes[1][starts])]
@@ -189,13 +189,12 @@ def count_phrases(docs: DataFrame, length: int, conditions: list[list[Part]], le
             example = np.empty(len(different), np.int64)
             example[which] = starts
             words = [block.dictionary.take(pa.array(block.words[example + k])) for k in range(length)]
-            phrases = pc.binary_join_element_wise(*words, pa.scalar(" ", block.dictionary.type)).cast(pa.string()).to_pylist()
-            codes, counts = block.codes[length][example].view(np.int64).tolist(), np.bincount(which).tolist()
+            phrases = pc.binary_join_element_wise(*words, pa.scalar(" ", block.dictionary.type)).cast(pa.string())
+            columns = [phrases, pa.array(block.codes[length][example].view(np.int64)), pa.array(np.bincount(which))]
             if length == 1:
-                phrases, codes, counts = [*phrases, ""], [*codes, 0], [*counts, total]
-            yield pa.RecordBatch.from_pydict(
-                {"lang": [block.lang] * len(phrases), "phrase": phrases, "code": codes, "n": counts}
-            )
+                columns = [pa.concat_arrays([c, pa.array([x], c.type)]) for c, x in zip(columns, ("", 0, total))]
+            lang = pa.DictionaryArray.from_arrays(np.zeros(len(columns[0]), np.int8), [block.lang]).dictionary_decode()
+            yield pa.RecordBatch.from_arrays([lang, *columns], ["lang", "phrase", "code", "n"])
 
     counted = docs.mapInArrow(count, "lang string, phrase string, code long, n long")
     return counted.groupBy("lang", "phrase").agg(F.first("code").alias("code"), F.sum("n").alias("n")).where(f"n >= {least} OR phrase = ''")
