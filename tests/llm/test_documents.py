@@ -155,6 +155,10 @@ def test_packing_with_null_and_repeated_ids(spark):
     assert all(len(r.text) == r.n_chars <= r.capacity for r in packed)
     assert sorted("".join(r.text for r in packed)) == sorted("".join(t for _, t in rows))
     assert {i for r in packed for i in r.doc_ids} == {None, big}
+    for r in packed:  # every piece can be cut out again
+        ends = np.cumsum(r.sizes).tolist()
+        parts = [r.text[a:b] for a, b in zip([0, *ends], ends)]
+        assert len(parts) == len(r.doc_ids) and all(len(set(part)) == 1 for part in parts)
     assert packing.place_pieces(docs).select("row").distinct().count() == len(rows)
 
 
@@ -207,3 +211,25 @@ def test_language_stage_keeps_texts_with_letters(spark, lang):
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r.text for r in kept.collect()) == ["word", "слово 1"]
+
+
+def test_pipeline_accounts_for_every_document(spark, tmp_path):
+    """The texts and the password are made up."""
+    pick = random.Random(8)
+    texts = [" ".join(pick.choices([f"{w}{i}" for w in WORDS for i in range(9)], k=300)) for _ in range(6)]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    rows += [(10, texts[0] + " end"), (11, texts[1] + " "), (12, None), (13, ""), (14, "123"), (15, "long word " * 4000)]
+    rows += [(None, "no id"), (None, "none here either"), (16, "password = abcdef123"), (17, "short")]
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {}
+    for r in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        ends = np.cumsum(r.sizes).tolist()
+        for i, a, b in zip(r.doc_ids, [0, *ends], ends):
+            found.setdefault(i, []).append(r.text[a:b])
+    assert "".join(found.pop(15)).count("long word") >= 3998  # cut to fit; a cut may fall into the words
+    assert sorted(found.pop(None)) == ["no id", "none here either"]
+    assert "abcdef123" not in found.pop(16)[0]
+    # 11 has more white space than 1, so the longer of these equal texts stays.
+    want = {0: texts[0], 11: texts[1] + " ", **{i: texts[i] for i in range(2, 6)}, 17: "short"}
+    assert {i: "".join(parts) for i, parts in found.items()} == want

@@ -90,6 +90,7 @@ def place_pieces(docs: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFrame
 def _place(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """``place_pieces`` for documents that have their ``row`` already."""
     longest = max(lengths)
+    row = rows.schema["row"].dataType.simpleString()
     n_chars = F.length(text_or_empty())
     pieces = saved(
         rows.select("doc_id", "row", n_chars.alias("n_chars"))
@@ -117,26 +118,36 @@ def _place(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
     return (
         pieces.withColumn("shard", F.pmod(spread, F.lit(shards)))
         .groupBy("shard")
-        .applyInArrow(pack, f"doc_id {key}, row long, start int, size int, sequence_id long, capacity int, position int")
+        .applyInArrow(pack, f"doc_id {key}, row {row}, start int, size int, sequence_id long, capacity int, position int")
     )
 
 
-def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFrame:
-    """Training sequences: sequence_id, capacity, n_chars, doc_ids and text.
+def stored_row() -> Column:
+    """Names a row of a table that is read straight from files, by its file and its place there."""
+    return F.concat_ws(":", F.hex(F.xxhash64("_metadata.file_name")), "_metadata.row_index")
 
-    ``text`` joins the pieces in order.  Each document of the input belongs to
+
+def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS, row: Column | None = None) -> DataFrame:
+    """Training sequences: sequence_id, capacity, n_chars, doc_ids, sizes and text.
+
+    ``text`` joins the pieces in order; ``doc_ids`` and ``sizes`` (code points) tell
+    where each document's piece lies in it.  Each document of the input belongs to
     one sequence or, if it is longer than any, to several.  Ids may be null or
-    repeated.
+    repeated.  ``row`` names each row of ``docs`` and must not change when ``docs`` is
+    read again (see :func:`stored_row`); without it, all texts are saved once more.
     """
-    rows = saved(_numbered(docs, "doc_id", "text"), "rows")
-    piece = F.struct("position", "doc_id", F.expr("substring(text, start + 1, size)").alias("text"))
+    if row is None:
+        rows = saved(_numbered(docs, "doc_id", "text"), "rows")
+    else:
+        rows = docs.select(row.alias("row"), "doc_id", "text")
+    piece = F.struct("position", "doc_id", "size", F.expr("substring(text, start + 1, size)").alias("text"))
     return (
         _place(rows, lengths)
         .join(rows.select("row", "text"), "row")
         .groupBy("sequence_id", "capacity")
         .agg(F.sum("size").alias("n_chars"), F.sort_array(F.collect_list(piece)).alias("pieces"))
         .select(
-            "sequence_id", "capacity", "n_chars", F.col("pieces.doc_id").alias("doc_ids"),
+            "sequence_id", "capacity", "n_chars", F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.size").alias("sizes"),
             F.array_join("pieces.text", "").alias("text"),
         )
     )
