@@ -14,7 +14,7 @@ from tramo.llm.common import saved
 from tramo.llm.exact_dedup import DigestIndex, new_documents
 from tramo.llm.language import DIMENSIONS, UNKNOWN, identify, learn_profiles
 from tramo.llm.near_dedup import drop_near_duplicates
-from tramo.llm.packing import pack_documents
+from tramo.llm.packing import pack_documents, stored_row
 from tramo.llm.secret_scan import mask_secrets
 from tramo.session import run_dir
 from tramo.tables import read_table
@@ -44,8 +44,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fill training sequences with the remaining texts."""
-    return pack_documents(docs)
+    """Fill training sequences with the remaining texts; ``docs`` is read straight from files."""
+    return pack_documents(docs, row=stored_row())
 
 
 STAGES = [
