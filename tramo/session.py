@@ -24,6 +24,8 @@ BASE_CONF = {
     # Photo batches carry image bytes (tens of KB each); smaller Arrow batches
     # bound the memory a Python worker holds at once.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    # Hours of streaming state stay on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
