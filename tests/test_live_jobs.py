@@ -14,7 +14,7 @@ from tramo.operators.photos import fetch_photos
 from tramo.sources.sinks import TableSchemaError, read_evidence
 from tramo.sources.streams import drain, message_stream
 from tramo.sources.topics import Topic
-from tramo.streaming import enforcement, ingest, speed
+from tramo.streaming import enforcement, ingest, speed, temperature
 from tramo.streaming.board import CameraBoard
 
 EPOCH = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -85,6 +85,7 @@ def test_ticket_gets_a_photo_that_arrived_after_the_start(spark, base):
     add_photo(2, "b")
     for _ in range(2):  # a retried micro-batch adds nothing
         job.process_batch(closed_pass("b"), 1)
+    assert job.metrics == {"fined": 2, "non_fined": 0, "batches": 2}
     want = [("a", "url-a", "BCD-1234"), ("b", "url-b", "BCD-1234")]
     spark.catalog.refreshTable(outputs.warehouse_table)
     for rows in (spark.table(outputs.warehouse_table), enforcement.read_batches(spark, outputs.verdicts)):
@@ -139,3 +140,17 @@ def test_photo_service_is_closed_and_failures_stay_in_their_row(spark, base):
     got = {r["vehicle_id"]: (r["image_url"], r["outcome"]) for r in fetch_photos(passes, open_service).collect()}
     assert got == {"a": ("url", "found"), "b": (None, "none"), "c": (None, "failed")}
     assert len(os.listdir(base)) == 1
+
+
+def test_copy_in_a_later_batch_counts_once(spark, base):
+    def send(*messages):
+        rows = [(seq, EPOCH + timedelta(seconds=at), "s", bytearray(b'{"temp": 1}')) for seq, at in messages]
+        schema = tables.TEMPERATURE_MESSAGE_SCHEMA
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/source")
+        stream = message_stream(spark, f"{base}/source", schema)
+        drain(temperature.start_windows_without_late(stream, f"{base}/windows", f"{base}/checkpoint"))
+        return {r.window_start.second: r.n for r in temperature.window_sums(spark.read.parquet(f"{base}/windows")).collect()}
+
+    assert send((1, 1), (2, 2), (2, 2)) == {0: 2}
+    assert send((2, 2), (1, 1), (3, 3), (4, 31), (5, 4)) == {0: 3, 30: 1}  # the last one is late
+    assert send((6, 35), (7, 5)) == {0: 3, 30: 2}

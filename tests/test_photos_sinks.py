@@ -10,6 +10,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from tramo import tables
 from tramo.operators.photos import attach_photos
 from tramo.sources.sinks import (
     EVIDENCE_SCHEMA,
@@ -18,6 +19,7 @@ from tramo.sources.sinks import (
     append_to_table,
     check_table,
     read_evidence,
+    store_photos,
     write_evidence,
 )
 
@@ -55,6 +57,27 @@ def test_attached_photos_match_brute_force(spark):
     assert got == want and len(rows) == len(passes)
 
 
+def test_stored_photos_are_looked_up_without_moving_images(spark):
+    table = f"photos_{uuid.uuid4().hex[:8]}"
+    rows = [(i, "r", f"v{i % 7}", EPOCH + timedelta(seconds=i), f"url-{i}", bytearray(b"x")) for i in range(40)]
+    for part in (rows[:25], rows[25:]):
+        store_photos(spark.createDataFrame(part, tables.RADAR_PHOTO_SCHEMA), table, buckets=4)
+    passes = spark.createDataFrame(
+        [("r", f"v{i}", EPOCH, EPOCH + timedelta(seconds=35)) for i in range(9)],
+        "radar_id STRING, vehicle_id STRING, window_start TIMESTAMP, window_end TIMESTAMP",
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = attach_photos(passes, spark.table(table))
+        assert {r.vehicle_id: r.image_url for r in found.collect()} == {
+            f"v{i}": f"url-{max(k for k in range(36) if k % 7 == i)}" if i < 7 else None for i in range(9)
+        }
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert "image" in plan and plan.count("Exchange hashpartitioning(_spot") == 1  # the ids move, not the images
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_table_must_exist_and_match(spark, scratch):
     name = f"t_{uuid.uuid4().hex[:8]}"
     df = spark.createDataFrame([(1, "a")], "seq BIGINT, name STRING")
@@ -82,10 +105,12 @@ def test_daily_table_moves_rows_and_reopens(spark, scratch):
 
     assert rows() == []
     merge(("a", 1, "2026-03-02"), ("a", 2, "2026-03-03"), ("b", 3, "2026-03-04"))
+    files = []
     for _ in range(2):
         merge(("a", 9, "2026-03-02"))
         assert rows() == [("a", 9, 2), ("b", 3, 4)]
-    assert spark.read.parquet(f"{root}/log").agg(F.max("merge")).first()[0] == 2  # the repeat wrote nothing
+        files.append(sorted(spark.read.parquet(root).inputFiles()))
+    assert files[0] == files[1]  # the repeat wrote nothing
 
 
 def test_archived_camera_ids_stay_strings(spark, scratch):

@@ -19,6 +19,10 @@ from tramo.plans import (
     temperature_sql,
     text,
     text_sql,
+    tracks,
+    tracks_sql,
+    traffic_flow,
+    traffic_flow_sql,
 )
 
 CASES = [
@@ -45,6 +49,12 @@ CASES = [
     (photos.evidence_archive, photos_sql.EVIDENCE_ARCHIVE),
     (photos.vehicle_record, photos_sql.VEHICLE_RECORD),
     (photos.recover_missing_plates, photos_sql.RECOVER_MISSING_PLATES),
+    (photos.plates_to_check, photos_sql.PLATES_TO_CHECK),
+    (radar.message_field_drift, radar_sql.MESSAGE_FIELD_DRIFT),
+    (tracks.section_speeds, tracks_sql.SECTION_SPEEDS),
+    (tracks.section_speed_profile, tracks_sql.SECTION_SPEED_PROFILE),
+    (traffic_flow.camera_travel_times, traffic_flow_sql.CAMERA_TRAVEL_TIMES),
+    (traffic_flow.peak_traffic_hours, traffic_flow_sql.PEAK_TRAFFIC_HOURS),
     (history.verdict_upsert, radar_sql.SPEED_VERDICTS),
     (history.verdict_history_by_day, radar_sql.VERDICT_HISTORY_BY_DAY),
     (radar.camera_silences, radar_sql.CAMERA_SILENCES),

@@ -62,6 +62,37 @@ def whole_object(parsed: Column, body: Column) -> Column:
     return F.when(complete, F.get(parsed, F.lit(0)))
 
 
+def parse_any_fields(body: Column) -> Column:
+    """Like :func:`parse_body` with whatever fields the body has, as variants; see :func:`field_types`."""
+    text = utf8_text(body)
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.from_json(framed, "ARRAY<MAP<STRING, VARIANT>>", JSON_OPTIONS)
+
+
+def field_types(parsed: Column, body: Column) -> Column:
+    """Names and JSON types of the fields of a body that is one JSON object, else null.
+
+    ``parsed`` comes from :func:`parse_any_fields`, in a projection of its own.  Returns
+    one entry per ``field`` with its ``type``: ``string``, ``number``,
+    ``boolean``, ``null``, ``array`` or ``object``.  Of a repeated field the last one counts.
+    """
+    end = variant_as(F.element_at(F.get(parsed, F.lit(1)), F.lit("_end")), "bigint")
+    complete = (F.size(parsed) == 2) & (end == F.xxhash64(utf8_text(body)))
+
+    def json_type(value: Column) -> Column:
+        name = F.regexp_extract(F.coalesce(variant_type(value), F.lit("VOID")), "^[A-Z]+", 0)
+        other = F.when(name == "VOID", "null").when(name.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(name))
+        return other.otherwise("number")
+
+    fields = F.map_entries(F.when(complete, F.get(parsed, F.lit(0))))
+    typed = F.transform(fields, lambda f: F.struct(f["key"].alias("field"), json_type(f["value"]).alias("type")))
+    return F.reduce(
+        typed,
+        F.array().cast("array<struct<field:string,type:string>>"),
+        lambda kept, f: F.concat(F.filter(kept, lambda k: k["field"] != f["field"]), F.array(f)),
+    )
+
+
 def variant_type(v: Column) -> Column:
     return F.call_function("schema_of_variant", v)
 

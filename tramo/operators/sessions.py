@@ -57,14 +57,16 @@ def session_summaries(
     bucket_seconds: float = 60.0,
     sums: Sequence[str] = (),
     lasts: Sequence[str] = (),
+    firsts: Sequence[str] = (),
 ) -> DataFrame:
     """Summarise every session of every key.
 
     ``events`` must hold at most one row per ``seq`` (deduplicate first).
     Output columns: ``*keys, window_start, window_end, n_readings, first_seq,
     last_seq``, then ``sum_<c>`` for each column in ``sums`` (pass DECIMAL columns
-    for sums that do not depend on the order) and ``last_<c>`` (the value at the
-    session's last event by ``(ts, seq)``) for each numeric column in ``lasts``.
+    for sums that do not depend on the order), ``last_<c>`` (the value at the
+    session's last event by ``(ts, seq)``) for each numeric column in ``lasts`` and
+    ``first_<c>`` for each in ``firsts``.
 
     ``bucket_seconds`` bounds the work of one task: a task holds one key's
     events of one bucket.  It must be at least ``gap_seconds``.
@@ -85,6 +87,7 @@ def session_summaries(
         F.col(seq).alias("_seq"),
         *[F.col(c).alias(f"_s_{c}") for c in sums],
         *[F.col(c).alias(f"_l_{c}") for c in lasts],
+        *[F.col(c).alias(f"_f_{c}") for c in firsts],
     )
 
     # Level 1: gaps-and-islands inside each (key, bucket).
@@ -108,6 +111,7 @@ def session_summaries(
         F.max(F.when(last_row, F.col("_seq"))).alias("_last_seq"),
         *[F.sum(f"_s_{c}").alias(f"_s_{c}") for c in sums],
         *[F.max(F.when(last_row, F.col(f"_l_{c}"))).alias(f"_l_{c}") for c in lasts],
+        *[F.max(F.when(first_row, F.col(f"_f_{c}"))).alias(f"_f_{c}") for c in firsts],
     )
 
     # Level 2: merge islands that touch across bucket edges.
@@ -128,6 +132,7 @@ def session_summaries(
         F.max(F.when(F.col("_end_of_run"), F.col("_last_seq"))).alias("_last_seq"),
         *[F.sum(f"_s_{c}").alias(f"_s_{c}") for c in sums],
         *[F.max(F.when(F.col("_end_of_run"), F.col(f"_l_{c}"))).alias(f"_l_{c}") for c in lasts],
+        *[F.max(F.when(F.col("_brk") == 1, F.col(f"_f_{c}"))).alias(f"_f_{c}") for c in firsts],
     )
     return sessions.select(
         *keys,
@@ -138,4 +143,5 @@ def session_summaries(
         F.col("_last_seq").alias("last_seq"),
         *[F.col(f"_s_{c}").alias(f"sum_{c}") for c in sums],
         *[F.col(f"_l_{c}").alias(f"last_{c}") for c in lasts],
+        *[F.col(f"_f_{c}").alias(f"first_{c}") for c in firsts],
     )

@@ -7,11 +7,12 @@ keeps its resource (a client, a model) for the life of one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def ship_package() -> None:
@@ -158,3 +159,32 @@ def generate_rows(df: DataFrame, udtf_class: type, *arg_cols: str, keep: tuple[s
     args = ", ".join(f"i.`{c}`" for c in arg_cols)
     select = f"{kept}, g.*" if kept else "g.*"
     return spark.sql(f"SELECT {select} FROM {view} AS i, LATERAL {name}({args}) AS g")
+
+
+def generate_from_groups(
+    df: DataFrame,
+    generate: Callable[[list], Iterable[tuple]],
+    schema: str,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+) -> DataFrame:
+    """Row generator over groups: ``generate(rows)`` gets one group at a time, in order.
+
+    It returns any number of rows of ``schema``; they need not hold the group's
+    columns.  Spark shuffles and sorts the groups and hands one after the other to a
+    table function, so a task holds a single group in memory.
+    """
+    ship_package()
+
+    class Groups:
+        def __init__(self) -> None:
+            self.rows: list = []
+
+        def eval(self, row) -> None:
+            self.rows.append(row)
+
+        def terminate(self) -> Iterator[tuple]:
+            yield from generate(self.rows)
+
+    table = df.asTable().partitionBy(*group_by).orderBy(*order_by)
+    return F.udtf(Groups, returnType=schema)(table)

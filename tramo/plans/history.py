@@ -16,9 +16,14 @@ VERDICT_SCHEMA = (
 )
 
 
-def merge_verdicts(history: DailyTable, readings: DataFrame) -> None:
-    """Judge all readings received so far and replace the verdicts of their cameras and vehicles."""
-    verdicts = traffic.speed_verdicts(readings).withColumn("day", radar.utc_day("window_start"))
+def merge_verdicts(history: DailyTable, readings: DataFrame, new: DataFrame) -> None:
+    """Judge the cameras and vehicles of the ``new`` readings again and replace their verdicts.
+
+    ``readings`` are all received so far, the new ones included.
+    """
+    changed = new.select(*traffic.PASS_KEYS).distinct()
+    verdicts = traffic.speed_verdicts(readings.join(changed, [*traffic.PASS_KEYS], "left_semi"))
+    verdicts = verdicts.withColumn("day", radar.utc_day("window_start"))
     history.merge_replacing(verdicts, ["radar_id", "vehicle_id"])
 
 
@@ -30,14 +35,13 @@ def verdict_history_by_day(
     ``path`` names the history's folder; by default it is a fresh one under the
     shared checkpoint folder.  Messages are decoded once, for all runs.
     """
-    decoded = session.run_dir(spark, "readings")
-    radar.readings(spark, data_dir).write.parquet(decoded)
-    readings = spark.read.parquet(decoded)
+    readings = session.stored(radar.readings(spark, data_dir), "readings")
     cuts = readings.agg(F.percentile_approx("seq", [i / runs for i in range(1, runs)])).first()[0] or []
     history = DailyTable(spark, path or session.run_dir(spark, "history"), VERDICT_SCHEMA)
-    for cut in cuts:
-        merge_verdicts(history, readings.where(F.col("seq") <= cut))
-    merge_verdicts(history, readings)
+    before = F.lit(False)
+    for arrived in [*[F.col("seq") <= cut for cut in cuts], F.lit(True)]:
+        merge_verdicts(history, readings.where(arrived), readings.where(arrived & ~before))
+        before = arrived
     return history.read().select("day", *traffic.VERDICT_COLUMNS)
 
 

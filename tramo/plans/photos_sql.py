@@ -105,3 +105,20 @@ SELECT f.radar_id, f.vehicle_id, f.window_start, b.plate, coalesce(b.n, 0)
 FROM ({FINED_NOTICE_ENRICHMENT}) f LEFT JOIN best b USING (vehicle_id)
 WHERE vehicle_id <> '000000' AND coalesce(f.license_plate, 'no texts found') = 'no texts found'
 """
+
+#: Plates are eight characters long, so they differ in one if their Hamming distance is 1.
+PLATES_TO_CHECK = f"""
+WITH n AS (
+  SELECT radar_id, vehicle_id, window_start, regexp_replace(license_plate, '[- ]?([0-9]+)$', '-\\1') AS license_plate
+  FROM ({FINED_NOTICE_ENRICHMENT}) x WHERE license_plate <> 'no texts found'),
+s AS (
+  SELECT DISTINCT vehicle_id, regexp_replace(license_plate, '[- ]?([0-9]+)$', '-\\1') AS plate
+  FROM ({PLATES}) x WHERE license_plate <> 'no texts found'),
+r AS (
+  SELECT *,
+    coalesce((SELECT list(DISTINCT plate ORDER BY plate) FROM s
+              WHERE s.vehicle_id = n.vehicle_id AND n.vehicle_id <> '000000' AND plate <> n.license_plate), []) AS other_plates,
+    coalesce((SELECT list(DISTINCT plate ORDER BY plate) FROM s WHERE hamming(plate, n.license_plate) = 1), []) AS lookalikes
+  FROM n)
+SELECT * FROM r WHERE len(other_plates) + len(lookalikes) > 0
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramo import session, tables
+from tramo.functions.messages import field_types, parse_any_fields
 from tramo.operators import decode, traffic
 from tramo.operators.windows import watermark_met
 
@@ -223,6 +224,22 @@ def late_message_report(spark: SparkSession, data_dir: str, max_delay_seconds: f
     return met.withColumn("lateness_seconds", lateness).where(F.col("lateness_seconds") > float(max_delay_seconds))
 
 
+def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and types in each camera's messages per UTC day, and which the camera never sent before.
+
+    Needs no list of expected fields.  Messages that are no JSON object are left out.
+    """
+    from pyspark.sql import Window
+
+    parsed = _messages(spark, data_dir).withColumn("parsed", parse_any_fields(F.col("value")))
+    types = field_types(F.col("parsed"), F.col("value"))
+    described = parsed.select("seq", "radar_id", utc_day("ts").alias("day"), types.alias("fields"))
+    fields = decode.distinct_deliveries(described).select("radar_id", "day", F.inline("fields"))
+    counts = fields.groupBy("radar_id", "day", "field", "type").agg(F.count("*").alias("messages"))
+    first_day = F.min("day").over(Window.partitionBy("radar_id", "field", "type"))
+    return counts.withColumn("is_new", F.col("day") == first_day)
+
+
 def camera_silences(spark: SparkSession, data_dir: str, longest_seconds: int = 3600) -> DataFrame:
     """When each camera sent nothing for more than ``longest_seconds``.
 

@@ -172,3 +172,17 @@ d AS (SELECT *, 2 * 6371 * asin(least(1, sqrt((x - f.x) ** 2 + (y - f.y) ** 2 +
 SELECT vehicle_id, f.radar_id, f.seen, radar_id, seen, km FROM d
 WHERE km > 200 * (epoch_us(seen) - epoch_us(f.seen)) / 3.6e9
 """
+
+MESSAGE_FIELD_DRIFT = """
+WITH m AS (SELECT DISTINCT seq, ts, radar_id, value FROM radar_messages),
+t AS (SELECT *, try(decode(value)) AS s FROM m),
+o AS (SELECT * FROM t WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT'),
+f AS (SELECT radar_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, s, unnest(json_keys(s)) AS field FROM o),
+c AS (
+  SELECT radar_id, day, field,
+    CASE json_type(s, '$."' || field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+      WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS type,
+    count(*) AS messages
+  FROM f GROUP BY ALL)
+SELECT *, day = min(day) OVER (PARTITION BY radar_id, field, type) AS is_new FROM c
+"""

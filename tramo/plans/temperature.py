@@ -39,18 +39,16 @@ def temperature_sliding_sum(
     spark: SparkSession, data_dir: str, size_seconds: float = 60.0, period_seconds: float = 20.0
 ) -> DataFrame:
     """Per sensor: sums over 60 s windows starting every 20 s."""
-    return windows.sliding(
-        valid_temperatures(spark, data_dir), "ts", size_seconds, period_seconds, ["sensor_id"], *_sums()
-    )
+    temps = valid_temperatures(spark, data_dir)
+    return windows.sliding_sums(temps, "ts", size_seconds, period_seconds, ["sensor_id"], temp_sum=F.sum("temp"), n=F.count("*"))
 
 
 def temperature_sliding_global(
     spark: SparkSession, data_dir: str, size_seconds: float = 60.0, period_seconds: float = 20.0
 ) -> DataFrame:
     """All sensors together: sums over 60 s windows starting every 20 s."""
-    return windows.sliding(
-        valid_temperatures(spark, data_dir), "ts", size_seconds, period_seconds, [], *_sums()
-    )
+    temps = valid_temperatures(spark, data_dir)
+    return windows.sliding_sums(temps, "ts", size_seconds, period_seconds, [], temp_sum=F.sum("temp"), n=F.count("*"))
 
 
 def global_temperature_total(spark: SparkSession, data_dir: str) -> DataFrame:

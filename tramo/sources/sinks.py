@@ -3,7 +3,6 @@ evidence archives, and idempotent per-batch writes for streaming jobs."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -12,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tramo.session import stored
+
 
 class TableSchemaError(RuntimeError):
     """The target table is missing or its columns differ from what the job writes."""
@@ -121,14 +122,22 @@ def write_evidence(notices: DataFrame, path: str) -> None:
     )
 
 
+def store_photos(photos: DataFrame, table: str, buckets: int) -> None:
+    """Add photos to a table bucketed by ``photo_id``, which is created if it is new.
+
+    Looking up photos by id in it moves the ids to the images, never the images: each
+    task reads one bucket.  Choose ``buckets`` so that one holds some hundred MB.
+    """
+    dealt = photos.repartition(buckets, "photo_id")
+    dealt.write.mode("append").bucketBy(buckets, "photo_id").sortBy("photo_id").saveAsTable(table)
+
+
 class DailyTable:
-    """A table stored per day whose rows are replaced key by key.
+    """A Parquet table partitioned by ``day`` whose rows are replaced key by key.
 
-    ``schema`` lists the columns beside ``day``.  Every merge writes the days it
-    changes to a folder of its own and then appends to ``root/log`` which folder
-    holds each day.  That append comes last, in a single file: a merge that fails
-    before it leaves the table as it was, and any process that opens ``root``
-    reads the last finished merge.  One merge may run at a time.
+    ``schema`` lists the columns beside ``day``.  A merge rewrites only the days that it
+    changes.  If it fails half way, running it again completes it.  One merge may run at
+    a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
@@ -137,52 +146,27 @@ class DailyTable:
         self.schema = f"{schema}, day DATE"
         self.columns = StructType.fromDDL(self.schema).fieldNames()
 
-    def _days(self) -> tuple[int, dict]:
-        """Number of the last merge, and the folder of each day after it."""
-        log = f"{self.root}/log"
-        if not path_exists(self.spark, log):
-            return 0, {}
-        entries = self.spark.read.schema("merge INT, day DATE, folder STRING").parquet(log)
-        last = entries.agg(F.max("merge")).first()[0] or 0
-        rows = entries.where((F.col("merge") == last) & F.col("day").isNotNull()).collect()
-        return last, {r["day"]: r["folder"] for r in rows}
-
-    def _read(self, days: dict) -> DataFrame:
-        if not days:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/days/folder={folder}/day={day}" for day, folder in days.items()]
-        reader = self.spark.read.schema(f"{self.schema}, folder STRING").option("basePath", f"{self.root}/days")
-        return reader.parquet(*paths).select(*self.columns)
-
     def read(self) -> DataFrame:
-        return self._read(self._days()[1])
+        if not path_exists(self.spark, self.root):
+            return self.spark.createDataFrame([], self.schema)
+        # A day that lost all its rows keeps one without values.
+        return self.spark.read.schema(self.schema).parquet(self.root).na.drop("all", subset=self.columns[:-1])
 
     def merge_replacing(self, updates: DataFrame, keys: list[str]) -> None:
         """Replace, for every key present in ``updates``, all rows of that key on all days.
 
-        Keys absent from ``updates`` keep their rows.  Only days whose rows change
-        are written, so repeating a merge writes nothing.
+        Keys absent from ``updates`` keep their rows.  Repeating a merge writes nothing.
         """
-        last, days = self._days()
-        folder = uuid.uuid4().hex
-        staged = f"{self.root}/updates/{folder}"
-        updates.select(*self.columns).write.parquet(staged)
-        new = self.spark.read.schema(self.schema).parquet(staged)
+        new = stored(updates.select(*self.columns), "updates")
         replaced = new.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
         same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-
-        old = self._read(days).join(replaced, same_key, "left_semi")
-        both = new.withColumn("_n", F.lit(1)).unionByName(old.withColumn("_n", F.lit(-1)))
+        old = self.read()
+        both = new.withColumn("_n", F.lit(1)).unionByName(old.join(replaced, same_key, "left_semi").withColumn("_n", F.lit(-1)))
         differing = both.groupBy(*self.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
-        changed = {r["day"] for r in differing.select("day").distinct().collect()}
-        if not changed:
+        changed = stored(differing.select("day").distinct(), "changed-days")
+        if not changed.head(1):
             return
-        kept = self._read({d: f for d, f in days.items() if d in changed}).join(replaced, same_key, "left_anti")
-        merged = kept.unionByName(new.where(F.col("day").isin(*changed)))
-        target = f"{self.root}/days/folder={folder}"
-        merged.hint("rebalance", "day").write.partitionBy("day").parquet(target)
-        written = self.spark.read.schema(self.schema).parquet(target).select("day").distinct().collect()
-        now = {d: f for d, f in days.items() if d not in changed} | {r["day"]: folder for r in written}
-        entries = [(last + 1, None, folder), *[(last + 1, d, f) for d, f in now.items()]]
-        log = self.spark.createDataFrame(entries, "merge INT, day DATE, folder STRING")
-        log.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        merged = old.join(replaced, same_key, "left_anti").unionByName(new).join(changed, "day", "right")
+        # Stored first, as the days that are read here are overwritten below.
+        staged = stored(merged.select(*self.columns).hint("rebalance", "day"), "merged-days")
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.root)

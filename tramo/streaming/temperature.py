@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tramo.operators.decode import extract_temperatures
 from tramo.operators.windows import hold_open, original_times, sliding, tumbling, watermark_met
@@ -52,8 +53,8 @@ def windows_without_late(
     ``temperatures`` holds decoded messages, invalid ones with a null ``temp``.
     A message is late when its window ends at or before the largest ts of all
     earlier messages; ``progress`` is that ts before the first one, in microseconds.  Returns, for
-    each window with messages, ``temp_sum`` and ``n`` of those in time, how many
-    valid ones were ``dropped``, and the ``latest`` ts of all.
+    each window with messages, ``temp_sum`` and ``n`` of those in time and how many
+    valid ones were ``dropped``.
     """
     met = watermark_met(temperatures, progress)
     size_us = int(size_seconds * 1_000_000)
@@ -69,13 +70,11 @@ def windows_without_late(
         F.sum(F.when(~late, F.col("temp"))).alias("temp_sum"),
         F.count_if(valid & ~late).alias("n"),
         F.count_if(valid & late).alias("dropped"),
-        F.max("ts").alias("latest"),
     )
 
 
-WINDOW_PARTS = (
-    "window_start TIMESTAMP, window_end TIMESTAMP, temp_sum BIGINT, n BIGINT, dropped BIGINT, latest TIMESTAMP"
-)
+#: The largest seq and time (in microseconds) of all messages so far.
+PROGRESS = "seq BIGINT, latest BIGINT"
 
 
 def start_windows_without_late(
@@ -84,18 +83,22 @@ def start_windows_without_late(
     """Run :func:`windows_without_late` on a stream that arrives in seq order.
 
     Each micro-batch stores its share of the windows under ``path``; read them
-    with :func:`window_sums`.  Query listeners receive the number of late
-    messages of each batch as the metric ``dropped`` of ``late_messages``.
+    with :func:`window_sums`.  How far it came goes beside the checkpoint, and the next
+    one reads only that.  A message whose seq an earlier batch has passed is a copy.
+    Query listeners receive the number of late messages of each batch as the metric
+    ``dropped`` of ``late_messages``.
     """
+    reached = f"{checkpoint.rstrip('/')}-progress"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        progress = None
-        if sinks.path_exists(batch.sparkSession, path):
-            parts = batch.sparkSession.read.schema(f"{WINDOW_PARTS}, batch_id BIGINT").parquet(path)
-            progress = parts.where(F.col("batch_id") < batch_id).agg(F.unix_micros(F.max("latest"))).first()[0]
-        windows = windows_without_late(extract_temperatures(batch), size_seconds, progress)
+        last = sinks.read_batch(batch.sparkSession, reached, batch_id - 1, StructType.fromDDL(PROGRESS)).first()
+        seq, latest = last or (None, None)
+        new = batch if seq is None else batch.where(F.col("seq") > seq)
+        windows = windows_without_late(extract_temperatures(new), size_seconds, latest)
         counted = windows.observe("late_messages", F.sum("dropped").alias("dropped"))
         sinks.write_batch_idempotently(counted, path, batch_id)
+        now = new.agg(F.greatest(F.max("seq"), F.lit(seq)).alias("seq"), F.greatest(F.unix_micros(F.max("ts")), F.lit(latest)).alias("latest"))
+        sinks.write_batch_idempotently(now, reached, batch_id)
 
     return messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process).start()
 
