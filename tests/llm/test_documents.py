@@ -46,9 +46,11 @@ def test_exact_duplicates(spark, texts):
     assert {r.doc_id: (r.keep_id, r.group_size) for r in rows} == first
     assert all(r.kept == (r.doc_id == r.keep_id) for r in rows)
     # A second batch with the same texts brings nothing new.
-    assert exact_dedup.new_documents(docs, index).count() == 0
+    assert exact_dedup.new_documents(docs, index, "second").count() == 0
     assert index.read().count() == len(groups)
-    fresh = exact_dedup.new_documents(docs, exact_dedup.DigestIndex(spark, run_dir(spark, "index")))
+    index = exact_dedup.DigestIndex(spark, run_dir(spark, "index"))
+    exact_dedup.new_documents(docs, index, "first")  # a job that failed before it stored the result
+    fresh = exact_dedup.new_documents(docs, index, "first")
     assert sorted(r.doc_id for r in fresh.collect()) == sorted({k for k, _ in first.values()})
     assert fresh.columns == docs.columns
 
@@ -233,3 +235,20 @@ def test_pipeline_accounts_for_every_document(spark, tmp_path):
     # 11 has more white space than 1, so the longer of these equal texts stays.
     want = {0: texts[0], 11: texts[1] + " ", **{i: texts[i] for i in range(2, 6)}, 17: "short"}
     assert {i: "".join(parts) for i, parts in found.items()} == want
+
+
+def test_near_copies_go_but_other_texts_of_their_id_stay(spark, texts):
+    """Also with a column whose name occurs inside the operator."""
+    rows = [(1, texts[0]), (5, texts[0] + " end"), (5, texts[3]), (6, texts[3] + " end"), (None, texts[0]), (7, None), (8, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, digest string")
+    kept = [tuple(r)[:2] for r in near_dedup.drop_near_duplicates(docs).collect()]
+    first, other, rest = (1, texts[0]), {(5, texts[3]), (6, texts[3] + " end")}, [(None, texts[0]), (7, None), (8, "")]
+    assert len(kept) == 5 and first in kept and all(r in kept for r in rest) and len(other & set(kept)) == 1
+
+
+def test_rare_quality_is_learnt_beside_a_common_one(spark):
+    rows = [(i, f"junk spam {i}", 0) for i in range(3000)] + [(3000 + i, f"fine prose {i}", 1) for i in range(4)]
+    model = quality.learn_quality(spark.createDataFrame(rows, "doc_id long, text string, quality int"), most=60)
+    asked = spark.createDataFrame([(1, "fine prose again"), (2, "junk spam again")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in quality.score_quality(asked, model).collect()}
+    assert scores[1] > 0.5 > scores[2]

@@ -27,7 +27,7 @@ def text_digest(text: str | Column = "text") -> Column:
 
 
 class DigestIndex:
-    """Digests of all texts seen so far and the id of the document that stayed.
+    """Digests of all texts seen so far, the id of the document that stayed and the batch that brought it.
 
     ``path`` lies on storage that all executors share; an existing index there
     is reopened.  ``buckets`` is fixed when the index is created: open it with
@@ -39,7 +39,7 @@ class DigestIndex:
         self._table = f"digest_index_{uuid.uuid4().hex}"
         self._buckets = buckets
         spark.sql(
-            f"CREATE TABLE {self._table} (digest BINARY, keep_id BIGINT) USING parquet "
+            f"CREATE TABLE {self._table} (digest BINARY, keep_id BIGINT, batch STRING) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS "
             f"LOCATION '{path}'"
         )
@@ -47,14 +47,14 @@ class DigestIndex:
     def read(self) -> DataFrame:
         return self._spark.table(self._table)
 
-    def append_new(self, texts: DataFrame) -> None:
+    def append_new(self, texts: DataFrame, batch: str = "") -> None:
         """Add (digest, keep_id) rows whose digest the index lacks.
 
         Running it again with the same rows adds nothing, so a job that was
         interrupted after the append can simply be repeated.
         """
         known = self.read().select("digest").hint("merge")
-        fresh = texts.join(known, "digest", "left_anti").select("digest", "keep_id")
+        fresh = texts.join(known, "digest", "left_anti").select("digest", "keep_id", F.lit(batch).alias("batch"))
         fresh.repartition(self._buckets, "digest").write.insertInto(self._table)
         self._spark.catalog.refreshTable(self._table)
 
@@ -86,17 +86,21 @@ def classify(docs: DataFrame, index: DigestIndex) -> DataFrame:
         "texts",
     )
     index.append_new(texts)
-    settled = texts.withColumnRenamed("keep_id", "batch_id").join(index.read().hint("merge"), "digest")
+    settled = texts.withColumnRenamed("keep_id", "batch_id").join(index.read().drop("batch").hint("merge"), "digest")
     is_first = (F.col("row") == F.col("keep_row")) & F.col("batch_id").eqNullSafe(F.col("keep_id"))
     return rows.join(settled, "digest").select(
         "doc_id", "keep_id", "group_size", is_first.alias("kept"), F.col("digest").alias("text_digest")
     )
 
 
-def new_documents(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def new_documents(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
     """The documents whose text is new, one per text, with all their columns.
 
-    The texts are added to the index.
+    The texts are added to the index under the name of their ``batch``.  A job that
+    failed before it stored the result can call this again with the same batch and gets
+    the same documents.  Null texts count as empty.  Of equal texts the longest original
+    stays, then the smallest id; rows without an id come last, and of rows that are
+    alike in both any one stays.
     """
     row = docs.select(F.struct("*").alias("doc"), text_digest(docs["text"]).alias("digest"))
     best = Window.partitionBy("digest").orderBy(
@@ -104,9 +108,9 @@ def new_documents(docs: DataFrame, index: DigestIndex) -> DataFrame:
     )
     # The rank limit also applies before the shuffle, so each task sends one row per text.
     firsts = row.withColumn("rank", F.row_number().over(best)).where("rank = 1")
-    known = index.read().select("digest").hint("merge")
+    known = index.read().where(~F.col("batch").eqNullSafe(F.lit(batch))).select("digest").hint("merge")
     fresh = saved(firsts.join(known, "digest", "left_anti").select("doc", "digest"), "new-documents")
-    index.append_new(fresh.select("digest", F.col("doc.doc_id").alias("keep_id")))
+    index.append_new(fresh.select("digest", F.col("doc.doc_id").alias("keep_id")), batch)
     return fresh.select("doc.*")
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tramo.llm.common import documents, saved
+from tramo.llm.common import documents, saved, text_or_empty
 from tramo.llm.components import components
 from tramo.llm.hashing import mixed, run_hashes, word_hashes
 
@@ -213,10 +213,29 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
+#: Keys from here on stand for further texts of an id; ids are expected below.
+OTHER_TEXTS = 2**62
+
+
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents without those that are near copies of one with a smaller id."""
-    copies = group_near_duplicates(docs, threshold).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents without those that are near copies of one with a smaller id.
+
+    Rows without an id or without words stay.  Of rows that share an id but not the
+    text, each is judged by its own text; all but one count as having a large id.
+    """
+    text_hash = F.xxhash64(text_or_empty("doc.text"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id")
+    texts = rows.groupBy("doc_id").agg(F.min(text_hash).alias("one_text"), F.max(text_hash).alias("other_text"))
+    several = saved(texts.where("doc_id IS NOT NULL AND one_text <> other_text").select("doc_id", "one_text"), "shared-ids")
+    key = F.col("doc_id")
+    if several.head(1):
+        rows = rows.join(several, "doc_id", "left")
+        other = F.lit(OTHER_TEXTS).bitwiseOR(F.shiftrightunsigned(F.xxhash64("doc_id", text_hash), 2))
+        key = F.when(F.col("one_text") != text_hash, other).otherwise(key)
+    keyed = rows.select("doc", key.alias("key"))
+    groups = group_near_duplicates(keyed.select(F.col("key").alias("doc_id"), "doc.text"), threshold)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(copies.hint("merge"), "key", "left_anti").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

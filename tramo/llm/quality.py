@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tramo.llm.common import documents
 from tramo.llm.hashing import mixed
 from tramo.llm.language import held_out
-from tramo.llm.training import sample_labelled
+from tramo.llm.training import sample_each_label
 from tramo.tables import read_table
 
 #: Labelled texts that the model is fitted on, at most; the driver holds their indicators (about 6 KB each).
@@ -91,7 +91,11 @@ def fit(texts: list[np.ndarray], good: np.ndarray) -> QualityModel:
 
 
 def learn_quality(labelled: DataFrame, most: int = TRAINING_TEXTS) -> QualityModel:
-    """Fit on about ``most`` rows with doc_id, text and quality (0 or 1; null rows are left out)."""
+    """Fit on rows with doc_id, text and quality (0 or 1; null rows are left out).
+
+    About half of ``most`` rows are drawn of each quality, by their ids, so a rare one
+    is learnt at any size of the table.  Rows that share an id are drawn together.
+    """
 
     def indicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indicators = Indicators()
@@ -99,7 +103,7 @@ def learn_quality(labelled: DataFrame, most: int = TRAINING_TEXTS) -> QualityMod
             slots = [indicators.of(t).astype(np.int32).tobytes() for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(slots, pa.binary()), batch.column(1)], ["slots", "quality"])
 
-    chosen = sample_labelled(labelled.where("quality IS NOT NULL"), "doc_id", most)
+    chosen = sample_each_label(labelled.where("quality IS NOT NULL"), "quality", ["doc_id"], most // 2)
     rows = chosen.select("text", F.col("quality").cast("int")).mapInArrow(indicate, "slots binary, quality int").collect()
     rows.sort()  # the same model for any order of arrival
     return fit([np.frombuffer(r.slots, np.int32) for r in rows], np.array([r.quality == 1 for r in rows], bool))

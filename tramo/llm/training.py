@@ -6,15 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_labelled(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` rows, or all if there are fewer, chosen by the hash of their key."""
-    count = rows.count()
-    if count <= most:
-        return rows
-    buckets = 1_000_000
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(buckets)) < buckets * most // count)
-
-
 def sample_each_label(rows: DataFrame, label: str, keys: list[str], most: int) -> DataFrame:
     """About ``most`` rows of each label, or all of a label that has fewer, chosen by the hash of their keys."""
     large = rows.groupBy(label).count().where(F.col("count") > most).collect()  # one row per label
