@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text, white space aside."""
-    return new_documents(docs, DigestIndex(spark, run_dir(spark, "digest-index")))
+    return new_documents(docs, DigestIndex(spark, run_dir(spark, "digest-index")), batch="documents")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
