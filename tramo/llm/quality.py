@@ -130,7 +130,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = documents(spark, data_dir)
     labels = read_table(spark, data_dir, "labels", "doc_id", "quality")
-    model = learn_quality(docs.join(labels.where(~held_out(3, 1)), "doc_id"))
+    usable = labels.where(~held_out(3, 1) & F.col("quality").isNotNull()).dropDuplicates()
+    # Drawn before the join, so that some thousand labels go to the texts and no text moves.
+    chosen = sample_each_label(usable, "quality", ["doc_id"], TRAINING_TEXTS // 2)
+    model = learn_quality(docs.join(F.broadcast(chosen), "doc_id"))
     return score_quality(docs, model).select(
         "doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
