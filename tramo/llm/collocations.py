@@ -12,10 +12,10 @@ bound reaches a score ``floor`` grow.  If enough phrases at or above it survive,
 the list is settled, ties included; if not, the floor of that language falls and
 more phrases grow.
 
-Most phrases are rare, so each length is counted twice: first by hash, which leaves
-out phrases that cannot be frequent, then the rest word by word, exactly.  What
-is left over or may grow reaches the workers as a set of bits of limited size.  A
-false match there only counts a phrase in vain.
+Most pairs of words are rare, so pairs are counted twice: first by hash, which leaves
+out those that cannot be frequent, then the rest word by word, exactly.  What is left
+over or may grow reaches the workers as a set of bits of limited size.  A false match
+there only counts a phrase in vain.
 """
 
 from __future__ import annotations
@@ -54,12 +54,13 @@ SET_BITS = 30
 
 #: These end a piece of text; no phrase reaches over them.
 ENDS = b".,;:!?\n\x0b\x0c\r"
-_TO_DOT = bytes.maketrans(ENDS, b"." * len(ENDS))
+_CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
+_PLAIN = bytes.maketrans(ENDS + _CAPITALS, b"." * len(ENDS) + _CAPITALS.lower())
 
 
 def _words(texts: list[str]) -> tuple[np.ndarray, pa.Array]:
     """Word numbers of all texts in order, and the different words; 0 is the end of a piece."""
-    joined = " . ".join([".", *texts, "."]).encode().lower().translate(_TO_DOT).replace(b".", b" . ").strip()
+    joined = " . ".join([".", *texts, "."]).encode().translate(_PLAIN).replace(b".", b" . ").strip()
     words = pc.ascii_split_whitespace(pa.array([joined]).cast(pa.large_string())).values.dictionary_encode()
     return words.indices.to_numpy(), words.dictionary
 
@@ -174,13 +175,12 @@ def count_phrases(docs: DataFrame, length: int, conditions: list[list[Part]], le
     phrase "" of a language, given with single words, counts all its words.
     """
     ship_package()
-    often = Part(_shared(saved(_maybe_frequent(docs, length, conditions, least), "codes")), length)
+    if length == 2:  # single words are fewer, and of longer phrases the conditions leave few
+        conditions = [[Part(_shared(saved(_maybe_frequent(docs, length, conditions, least), "codes")), length)]]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _phrases(batches, length, [] if length == 1 else [[often]]):
-            starts, total = block.starts, len(block.starts)
-            if length == 1:
-                starts = starts[in_set(often.phrases.value, block.codes[1][starts])]
+        for block in _phrases(batches, length, conditions):
+            starts = block.starts
             # Numbers of shorter phrases keep the keys of longer ones exact within 64 bits.
             key = block.words[starts].astype(np.int64)
             for k in range(1, length):
@@ -192,7 +192,7 @@ def count_phrases(docs: DataFrame, length: int, conditions: list[list[Part]], le
             phrases = pc.binary_join_element_wise(*words, pa.scalar(" ", block.dictionary.type)).cast(pa.string())
             columns = [phrases, pa.array(block.codes[length][example].view(np.int64)), pa.array(np.bincount(which))]
             if length == 1:
-                columns = [pa.concat_arrays([c, pa.array([x], c.type)]) for c, x in zip(columns, ("", 0, total))]
+                columns = [pa.concat_arrays([c, pa.array([x], c.type)]) for c, x in zip(columns, ("", 0, len(starts)))]
             lang = pa.DictionaryArray.from_arrays(np.zeros(len(columns[0]), np.int8), [block.lang]).dictionary_decode()
             yield pa.RecordBatch.from_arrays([lang, *columns], ["lang", "phrase", "code", "n"])
 
