@@ -46,7 +46,7 @@ COVERED_PERCENT = 80
 #: The first floor is the score of the pair at this multiple of the list's length; each later one goes as much further.
 FRONTIER = 4
 #: Characters that a worker splits into words at once; bounds its memory.
-BLOCK_CHARACTERS = 8_000_000
+BLOCK_CHARACTERS = 5_000_000
 #: Hashes that one task adds up, about.
 PART_HASHES = 4_000_000
 #: Most bits in a set of phrases, as a power of two (128 MB).  Beyond some 10^8 phrases it lets more pass.
