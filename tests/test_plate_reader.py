@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tramo.functions.png import ImageError, grey_pixels
-from tramo.operators.photos import read_plates
 from tramo.operators.plate_reader import learn_plates
 from tramo.plans.photos import plate_recognition_model
 
@@ -57,7 +56,13 @@ def test_photos_without_a_plate(spark, sf001):
     reader = learn_plates(spark.read.parquet(f"{sf001}/plate_photos.parquet").limit(50))
     images = [None, b"cut off", png_file(np.full((48, 136), 90)), png_file(np.eye(20) * 200)]
     photos = spark.createDataFrame(list(enumerate(images)), "photo_id INT, image BINARY")
-    rows = read_plates(photos, reader).orderBy("photo_id").collect()
+    rows = reader.read(photos).orderBy("photo_id").collect()
     assert [r["license_plate"] for r in rows] == [None, None, "no texts found", "no texts found"]
     with pytest.raises(ValueError):
         learn_plates(photos.withColumn("plate", F.lit("BCD-1234")))
+
+
+def test_reads_the_photos_it_learnt_from(spark, sf001):
+    photos = spark.read.parquet(f"{sf001}/plate_photos.parquet").where("plate IS NOT NULL").limit(60)
+    read = learn_plates(photos).read(photos).join(photos, "photo_id").where("license_plate IS NOT NULL")
+    assert read.where("license_plate <> plate").count() <= 1

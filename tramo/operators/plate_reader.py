@@ -2,25 +2,23 @@
 
 The plate is the light area of a photo.  Its edges give position, size and
 tilt, so it can be drawn upright in a fixed size and cut into eight equal cells:
-three letters, a separator and four digits.  For every character the model holds
-the mean cell; a cell is read as the character whose mean is nearest, each pixel
-weighted by how little it varies.
-
-Training needs sums only.  Every task adds up its own photos, so it takes any
-number of them, and what reaches the driver is the size of the model.
+three letters, a separator and four digits.  That is all that happens in Python.
+A logistic regression of Spark ML learns the characters from the cells' pixels
+and reads them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tramo.functions.plates import NO_TEXTS
 from tramo.functions.png import ImageError, grey_pixels
 from tramo.operators.udfs import ship_package
 
@@ -28,10 +26,10 @@ CELLS = 8
 #: Size of an upright plate, in pixels.
 HEIGHT, WIDTH = 20, 128
 CELL_PIXELS = HEIGHT * WIDTH // CELLS
-#: How far, in pixels of the photo, the ends of a plate may be off when it is read.
-SLACK = (-3.0, -1.5, 0.0, 1.5, 3.0)
 #: Which cells hold letters and which digits; the one between is the separator.
 LETTERS, DIGITS = (0, 1, 2), (4, 5, 6, 7)
+#: What a cell can show: ten digits, then the letters.
+CHARACTERS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Width of a plate divided by its height; other light areas are no plates.
 SHAPE = (4.0, 6.0)
 #: The label of a photo that can be learnt from.
@@ -76,11 +74,8 @@ def _sample(image: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return upper * (1 - down) + lower * down
 
 
-def _upright(image: np.ndarray, threshold: float, slack: Sequence[float]) -> np.ndarray | None:
-    """The area lighter than ``threshold``, upright and in fixed size; None unless it has a plate's shape.
-
-    Drawn once for every pair of shifts in ``slack`` that its two ends can take.
-    """
+def _upright(image: np.ndarray, threshold: float) -> np.ndarray | None:
+    """The area lighter than ``threshold``, upright and in fixed size; None unless it has a plate's shape."""
     light = _smooth(image) > threshold
     columns = np.flatnonzero(light.sum(axis=0) >= image.shape[0] // 6)
     if len(columns) < CELLS:
@@ -104,93 +99,89 @@ def _upright(image: np.ndarray, threshold: float, slack: Sequence[float]) -> np.
     inside = along[np.median(drawn(along), axis=0) > threshold]
     if not len(inside) or not SHAPE[0] < (inside[-1] - inside[0]) / height < SHAPE[1]:
         return None
-    ends = product(inside[0] + np.array(slack), inside[-1] + np.array(slack))
-    return np.stack([drawn(np.linspace(*pair, WIDTH)) for pair in ends])
+    return drawn(np.linspace(inside[0], inside[-1], WIDTH))
 
 
-def plate_cells(image: np.ndarray, slack: Sequence[float] = (0,)) -> np.ndarray | None:
-    """The eight cells of the plate in a photo, one row of pixels each; None without a plate.
-
-    The first axis has one entry for every way to place the plate's ends.
-    """
-    image = image.astype(float)
+def _cells(file: bytes | None) -> list[np.ndarray] | None:
+    """The pixels of each letter and digit; empty without a plate, None for an unreadable file."""
+    try:
+        image = grey_pixels(file or b"").astype(float)
+    except ImageError:
+        return None
     threshold = _split(_smooth(image))
-    plates = _upright(image, threshold, slack)
-    if plates is None:  # a light car body: the plate is the lightest part of what is light
+    plate = _upright(image, threshold)
+    if plate is None:  # a light car body: the plate is the lightest part of what is light
         light = image[_smooth(image) > threshold]
-        plates = _upright(image, _split(light), slack) if len(light) > 1 else None
-    if plates is None:
-        return None
-    dark, bright = np.percentile(plates, [5, 80])
-    plates = (plates - dark) / max(bright - dark, 1)
-    return plates.reshape(-1, HEIGHT, CELLS, WIDTH // CELLS).swapaxes(1, 2).reshape(-1, CELLS, CELL_PIXELS)
+        plate = _upright(image, _split(light)) if len(light) > 1 else None
+    if plate is None:
+        return []
+    dark, bright = np.percentile(plate, [5, 80])
+    cells = np.split((plate - dark) / max(bright - dark, 1), CELLS, axis=1)
+    return [cells[at].ravel() for at in LETTERS + DIGITS]
 
 
-@dataclass(frozen=True)
-class PlateReader:
-    """Reads plates such as ``BCD-1234``; one mean cell per character."""
-
-    characters: np.ndarray
-    means: np.ndarray
-    weights: np.ndarray
-
-    def _read(self, file: bytes) -> list[str] | None:
-        try:
-            cells = plate_cells(grey_pixels(file), SLACK)
-        except ImageError:
-            return None
-        if cells is None:
-            return []
-        # Weighted squared distance of every cell to every mean, multiplied out.
-        distance = (cells**2 @ self.weights)[..., None] - 2 * cells @ (self.means * self.weights).T
-        distance += self.means**2 @ self.weights
-        digit = np.char.isdigit(self.characters)
-        distance[:, LETTERS] += np.where(digit, np.inf, 0)
-        distance[:, DIGITS] += np.where(digit, 0, np.inf)
-        best = distance[:, LETTERS + DIGITS].min(axis=2).sum(axis=1).argmin()
-        read = self.characters[distance[best].argmin(axis=1)]
-        return ["".join(read[list(LETTERS)]) + "-" + "".join(read[list(DIGITS)])]
-
-    def __call__(self, files: list) -> list:
-        """The texts of each photo: one plate, none, or null for an unreadable file."""
-        return [self._read(file) for file in files]
-
-
-def learn_plates(photos: DataFrame) -> Callable[[], PlateReader]:
-    """Train a reader on photos with ``image`` and ``plate``; returns its loader.
-
-    Photos without a label or a readable image are left out.  The loader fits
-    :func:`tramo.operators.photos.read_plates`.
+def plate_cells(image: Column | str) -> Column:
+    """ARRAY<ARRAY<FLOAT>>: the pixels of the plate's seven characters in a photo.
+
+    Empty without a plate, null for a null or unreadable file.
     """
     ship_package()
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sums: dict[str, np.ndarray] = {}
-            for label, file in zip(batch["plate"], batch["image"]):
-                try:
-                    cells = plate_cells(grey_pixels(file))
-                except ImageError:
-                    continue
-                if cells is None:
-                    continue
-                for at in LETTERS + DIGITS:
-                    cell = cells[0, at]
-                    part = np.stack([np.ones(CELL_PIXELS), cell, cell**2])
-                    sums[label[at]] = sums.get(label[at], 0) + part
-            for character, (count, total, squares) in sums.items():
-                columns = {"pixel": np.arange(CELL_PIXELS), "n": count, "total": total, "squares": squares}
-                yield pd.DataFrame({"character": character, **columns})
-
-    parts = photos.where(F.col("plate").rlike(LABEL) & F.col("image").isNotNull()).select("plate", "image").mapInPandas(
-        add_up, "character string, pixel int, n double, total double, squares double"
+    @F.pandas_udf("array<array<float>>")
+    def cut(files: pd.Series) -> pd.Series:
+        return files.map(_cells)
+
+    return cut(image)
+
+
+@dataclass(frozen=True)
+class PlateReader:
+    """Reads plates such as ``BCD-1234``."""
+
+    model: LogisticRegressionModel
+
+    def read(self, photos: DataFrame) -> DataFrame:
+        """``photo_id`` and ``license_plate`` of photos with a unique ``photo_id`` and an ``image``.
+
+        The plate is ``no texts found`` where a photo shows none, and null where
+        the file is null or unreadable.
+        """
+        cells = photos.select("photo_id", plate_cells("image").alias("cells"))
+        nothing = F.array_repeat(F.lit(0.0), CELL_PIXELS)
+        places = cells.select(
+            "photo_id", F.col("cells").isNotNull().alias("readable"), F.posexplode_outer("cells").alias("place", "cell")
+        ).withColumn("pixels", array_to_vector(F.coalesce(F.col("cell").cast("array<double>"), nothing)))
+        scores = vector_to_array("rawPrediction")
+        digit = F.col("place") >= len(LETTERS)
+        possible = F.when(digit, F.slice(scores, 1, 10)).otherwise(F.slice(scores, 11, 26))
+        best = F.array_position(possible, F.array_max(possible)) + F.when(digit, 0).otherwise(10)
+        characters = self.model.transform(places).select(
+            "photo_id", "readable", "place", F.substring(F.lit(CHARACTERS), best.cast("int"), 1).alias("character")
+        )
+        # A photo has seven rows at most.
+        in_order = F.array_sort(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "character"))))
+        read = characters.groupBy("photo_id", "readable").agg(F.array_join(in_order["character"], "").alias("text"))
+        plate = F.regexp_replace("text", "^(.{3})", "$1-")
+        return read.select(
+            "photo_id", F.when(F.col("text") != "", plate).when(F.col("readable"), NO_TEXTS).alias("license_plate")
+        )
+
+
+def learn_plates(photos: DataFrame) -> PlateReader:
+    """Train a reader on photos with ``image`` and ``plate``.
+
+    Photos without a label or a readable image are left out.
+    """
+    labelled = photos.where(F.col("plate").rlike(LABEL) & F.col("image").isNotNull())
+    cells = labelled.select(
+        F.replace("plate", F.lit("-")).alias("text"), F.posexplode(plate_cells("image")).alias("place", "cell")
+    )
+    character = F.expr("substring(text, place + 1, 1)")
+    examples = cells.select(
+        (F.instr(F.lit(CHARACTERS), character) - 1).cast("double").alias("label"),
+        array_to_vector(F.col("cell").cast("array<double>")).alias("pixels"),
     )
-    sums = parts.groupBy("character", "pixel").agg(F.sum("n"), F.sum("total"), F.sum("squares")).toPandas()
-    if sums.empty:
+    if not examples.head(1):
         raise ValueError("no labelled photo shows a plate")
-    sums = sums.sort_values(["character", "pixel"])
-    n, total, squares = sums.iloc[:, 2:].to_numpy().T.reshape(3, -1, CELL_PIXELS)
-    means = total / n
-    variance = (squares - n * means**2).sum(axis=0) / n.sum(axis=0)
-    reader = PlateReader(sums["character"].unique().astype(str), means, 1 / (variance + 0.01))
-    return lambda: reader
+    learner = LogisticRegression(featuresCol="pixels", family="multinomial", regParam=0.01, maxIter=30)
+    return PlateReader(learner.fit(examples))
