@@ -252,3 +252,16 @@ def test_rare_quality_is_learnt_beside_a_common_one(spark):
     asked = spark.createDataFrame([(1, "fine prose again"), (2, "junk spam again")], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in quality.score_quality(asked, model).collect()}
     assert scores[1] > 0.5 > scores[2]
+
+
+def test_repeated_passages_without_ids(spark, texts):
+    """Rows without an id come after all others and, like rows that share one, keep what only they repeat."""
+    shared = " ".join(f"w{k}" for k in range(20))
+    own = " ".join(f"v{k}" for k in range(20))
+    rows = [(None, shared), (None, shared), (None, own), (None, own), (7, shared), (7, own + " x"), (7, own), (9, own)]
+    docs = spark.createDataFrame([*rows, *((100 + i, t) for i, t in enumerate(texts))], "doc_id long, text string")
+    found = passages.remove_repeated_passages(docs).where("doc_id IS NULL OR doc_id < 100")
+    counts = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found.collect())
+    assert counts == [(0, 20, 20)] * 4 + [(7, 20, 0), (7, 20, 0), (7, 21, 0), (9, 20, 20)]
+    small = spark.createDataFrame([r for r in rows if r[0] is None], "doc_id long, text string")
+    assert {r.n_removed for r in passages.remove_repeated_passages(small).collect()} == {0}

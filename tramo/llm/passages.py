@@ -7,15 +7,15 @@ texts as they came in.
 Windows are compared through hashes that travel in compact blocks, never as rows.
 Documents are dealt into groups and windows into buckets:
 
-1. Each group sends 4 bytes per window to the window's bucket, which answers one
-   bit: was this value seen more than once?
+1. For each different window, however often it occurs there, a group sends 4 bytes
+   to the window's bucket, which answers one bit: may another group have it, too?
 2. For those windows alone, the group sends the full hash and the smallest id it
    has for it.  The answer is again one bit: does another group have a smaller id?
 3. The group removes the words.
 
 A group finds out which bit belongs to which window by hashing its texts again.
-Hash and bucket together make false matches rarer than one window in 10^12, at
-every size of the corpus.
+Full hashes have 128 bits: among 10^14 different windows, the chance that any two
+are taken for one is below 1 in 10^10.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramo.llm.common import documents, text_or_empty
-from tramo.llm.hashing import run_hashes, word_hashes
+from tramo.llm.hashing import run_hashes, wide_word_hashes
+from tramo.operators.udfs import ship_package
 
 WINDOW_WORDS = 13
 #: Windows that one group sends to one bucket, on average.  Groups and buckets grow
@@ -39,6 +40,15 @@ WORD_CHARACTERS = 6
 _NO_ID = np.int64(2**63 - 1)
 
 
+def _changes(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it; the first one does."""
+    new = np.zeros(len(sorted_columns[0]), bool)
+    new[:1] = True
+    for column in sorted_columns:
+        new[1:] |= column[1:] != column[:-1]
+    return new
+
+
 class _Group:
     """The windows of a group's documents, in an order that every pass reproduces."""
 
@@ -46,12 +56,20 @@ class _Group:
         self.table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.words = [t.encode().split() for t in self.table.column("text").to_pylist()]
         self.number = table.column("group")[0].as_py()
-        hashes = [word_hashes(w) for w in self.words]
+        hashes = [wide_word_hashes(w) for w in self.words]
         self.counts = np.array([max(len(w) - window + 1, 0) for w in self.words])
-        self.values = np.concatenate([run_hashes(h, window) for h in hashes])
-        self.bucket = np.concatenate([run_hashes(h, window, seed=1) for h in hashes]) % np.uint64(buckets)
+        # Both halves of a window's hash; the second one also chooses the bucket.
+        self.values, self.more = (np.concatenate([run_hashes(h[half], window) for h in hashes]) for half in (0, 1))
+        self.bucket = self.more % np.uint64(buckets)
         ids = self.table.column("doc_id").fill_null(_NO_ID).to_numpy()
         self.ids = np.repeat(ids, self.counts)
+        # One of each different window, and which one every window equals.  Windows are
+        # in order of id and the sort is stable, so it is the one of the smallest id.
+        order = np.lexsort((self.more, self.values))
+        new = _changes(self.values[order], self.more[order])
+        self.first = order[new]
+        self.which = np.empty(len(order), np.int64)
+        self.which[order] = np.cumsum(new) - 1
 
     def blocks(self, chosen: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
         """The chosen windows sorted by bucket, and where each bucket's part lies."""
@@ -74,19 +92,13 @@ class _Group:
                 flags[part] = np.unpackbits(np.frombuffer(bits[b], np.uint8), count=part.stop - part.start)
         return np.sort(order[flags])
 
-    def first_ids(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One window per distinct hash, that of the smallest id, and for each window which one."""
-        # Windows are in order of id, so the first of equal hashes has the smallest.
-        _, first, inverse = np.unique(self.values[windows], return_index=True, return_inverse=True)
-        return windows[first], inverse
-
     def question(self, step: int, chosen: np.ndarray) -> pa.Table:
         order, parts = self.blocks(chosen)
         if step == 1:
             values = (self.values[order] >> np.uint64(32)).astype(np.uint32)
             ids = None
         else:
-            values, ids = self.values[order], self.ids[order]
+            values, ids = np.stack([self.values[order], self.more[order]], axis=1), self.ids[order]
         return pa.table(
             {
                 "step": pa.array([step] * len(parts), pa.int32()),
@@ -106,16 +118,18 @@ def _answer(questions: pa.Table) -> pa.Table:
     """What a bucket knows about the windows that all groups sent to it."""
     step = questions.column("step")[0].as_py()
     blocks = [np.frombuffer(h, np.uint32 if step == 1 else np.uint64) for h in questions.column("hashes").to_pylist()]
-    values = np.concatenate(blocks)
     if step == 1:
+        values = np.concatenate(blocks)
         order = np.argsort(values, kind="stable")
         same = values[order][1:] == values[order][:-1]
         marks = np.zeros(len(values), bool)
         marks[order] = np.r_[same, False] | np.r_[False, same]
     else:
+        blocks = [b.reshape(-1, 2) for b in blocks]
+        values, more = np.concatenate(blocks).T
         ids = np.concatenate([np.frombuffer(i, np.int64) for i in questions.column("ids").to_pylist()])
-        order = np.lexsort((ids, values))
-        starts = np.flatnonzero(np.r_[True, values[order][1:] != values[order][:-1]])
+        order = np.lexsort((ids, more, values))
+        starts = np.flatnonzero(_changes(values[order], more[order]))
         least = np.repeat(ids[order][starts], np.diff(np.r_[starts, len(order)]))
         marks = np.zeros(len(values), bool)
         marks[order] = least < ids[order]
@@ -131,30 +145,29 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     words; rows with a null id count as later than all others.  Other columns are
     ignored.
     """
+    ship_package()
     windows = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(1, math.ceil(math.sqrt(windows / WORD_CHARACTERS / BLOCK_WINDOWS)))
     grouped = docs.select(
         F.col("doc_id").cast("long"),
         text_or_empty().alias("text"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("group"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("group"),
     )
 
     def ask_all(table: pa.Table) -> pa.Table:
         group = _Group(table, parts, window)
-        return group.question(1, np.arange(len(group.values)))
+        return group.question(1, group.first)
 
     def ask_again(table: pa.Table, answers: pa.Table) -> pa.Table:
         group = _Group(table, parts, window)
-        seen = group.marked(answers, 1, np.arange(len(group.values)))
-        return group.question(2, group.first_ids(seen)[0])
+        return group.question(2, group.marked(answers, 1, group.first))
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         group = _Group(table, parts, window)
-        seen = group.marked(answers, 1, np.arange(len(group.values)))
-        first, which = group.first_ids(seen)
-        earlier = np.isin(first, group.marked(answers, 2, first))
-        repeated = np.zeros(len(group.values), bool)
-        repeated[seen] = earlier[which] | (group.ids[seen] > group.ids[first][which])
+        earlier = np.zeros(len(group.values), bool)
+        earlier[group.marked(answers, 2, group.marked(answers, 1, group.first))] = True
+        same = group.first[group.which]
+        repeated = earlier[same] | (group.ids > group.ids[same])
         kept, removed, at = [], [], 0
         for words, count in zip(group.words, group.counts.tolist()):
             starts = np.flatnonzero(repeated[at : at + count])
