@@ -215,6 +215,20 @@ def test_language_stage_keeps_texts_with_letters(spark, lang):
     assert sorted(r.text for r in kept.collect()) == ["word", "слово 1"]
 
 
+def test_pipeline_keeps_the_languages_that_are_named(spark):
+    """Texts decide, not labels; a missing label is filled in."""
+    english, german = "the quick brown fox and the lazy dog", "der schnelle braune fuchs und der faule hund"
+    rows = [(i, english, "en") for i in range(9)] + [(i, german, "de") for i in range(10, 19)]
+    rows += [(20, english, None), (21, german, None), (22, german, "en"), (23, "12 34", "en"), (24, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    every = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert len(every) == 21 and (every[20], every[21], every[22]) == ("en", "de", "en")
+    named = corpus_pipeline.keep_known_languages(spark, docs, "", languages=["de"]).collect()
+    assert sorted(r.doc_id for r in named) == [*range(10, 19), 21, 22]
+    with pytest.raises(ValueError):
+        corpus_pipeline.keep_known_languages(spark, docs, "", languages=["fr"])
+
+
 def test_pipeline_accounts_for_every_document(spark, tmp_path):
     """The texts and the password are made up."""
     pick = random.Random(8)
