@@ -7,8 +7,12 @@ failure costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tramo.llm.common import saved
 from tramo.llm.exact_dedup import DigestIndex, new_documents
@@ -20,12 +24,26 @@ from tramo.session import run_dir
 from tramo.tables import read_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no text, or no letters in it."""
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Drop documents whose language cannot be told: no text, or no letters in it.
+
+    With ``languages``, only documents recognised as one of them stay, whatever
+    their label says.  Where ``lang`` is null, it gets the recognised language.
+    """
     labelled = docs.select("doc_id", "text", "lang").where(f"lang <> '{UNKNOWN}'")
+    profiles = learn_profiles(labelled)
+    unlabelled = set(languages or ()) - set(profiles)
+    if unlabelled:
+        raise ValueError(f"no labelled document to learn from: {', '.join(sorted(unlabelled))}")
     # If no language is labelled, a single stand-in takes every text with letters.
-    profiles = learn_profiles(labelled) or {"any": np.ones(DIMENSIONS)}
-    return identify(docs, profiles).where(f"lang_pred <> '{UNKNOWN}'").select(*docs.columns)
+    known = identify(docs, profiles or {"any": np.ones(DIMENSIONS)}).where(f"lang_pred <> '{UNKNOWN}'")
+    if languages is not None:
+        known = known.where(F.col("lang_pred").isin(*languages))
+    if profiles:
+        known = known.withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return known.select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +75,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table and return the packed sequences."""
+def run(spark: SparkSession, sf_dir: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table and return the packed sequences.
+
+    ``languages`` names those that the sequences may hold; by default all that are labelled.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        if stage is keep_known_languages:
+            stage = partial(stage, languages=languages)
         docs = saved(stage(spark, docs, sf_dir), f"stage-{name.replace(' ', '-')}")
     return docs
