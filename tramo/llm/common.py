@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramo.session import run_dir
 from tramo.tables import read_table
 
+T = TypeVar("T")
+
 #: The characters that separate words: space, tab, line feed, vertical tab,
 #: form feed, carriage return.  Other Unicode spaces belong to words.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -31,3 +38,13 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sent_to_workers(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Broadcast a value of bounded size; the result returns it in a worker.
+
+    Other than a plain broadcast, it also carries the value's class, which
+    executors need not have installed.
+    """
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramo.llm.common import documents
+from tramo.llm.common import documents, sent_to_workers
 from tramo.llm.hashing import mixed
 from tramo.llm.language import held_out
 from tramo.llm.training import sample_each_label
@@ -111,12 +111,12 @@ def learn_quality(labelled: DataFrame, most: int = TRAINING_TEXTS) -> QualityMod
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id and score of every row; null texts count as empty.  Other columns are ignored."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 2 MB
+    shared = sent_to_workers(docs.sparkSession, model)  # 2 MB
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indicators = Indicators()
+        indicators, model = Indicators(), shared()
         for batch in batches:
-            scores = [shared.value.score(indicators.of(t)) for t in batch.column(1).to_pylist()]
+            scores = [model.score(indicators.of(t)) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     key = docs.schema["doc_id"].dataType.simpleString()

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramo.llm.common import documents
+from tramo.llm.common import documents, sent_to_workers
 
 SPACE = "▁"
 #: Words remembered by a worker; all are forgotten when there are more.
@@ -170,10 +170,10 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     ids.  Null texts count as empty.  Other columns are ignored.  The model file
     is read on the driver; workers get its vocabulary.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
+    vocabulary = sent_to_workers(docs.sparkSession, Vocabulary(model_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary.value)
+        encoder = WordEncoder(vocabulary())
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_TOGETHER):
                 part = batch.slice(at, TEXTS_TOGETHER)
