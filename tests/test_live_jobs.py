@@ -93,6 +93,23 @@ def test_ticket_gets_a_photo_that_arrived_after_the_start(spark, base):
     assert sorted(r["vehicle_id"] for r in read_evidence(spark, f"{outputs.evidence}/radar_id=cam").collect()) == ["a", "b"]
 
 
+def test_small_batches_are_published_in_one_file(spark, base):
+    """A display that reads the topic a few files at a time would else need many micro-batches."""
+    bodies = [GOOD.replace(b'"A"', f'"{i}"'.encode()) for i in range(40)]
+    assert len(set(bodies)) == 40
+    _send(spark, base, *enumerate(bodies))
+    stream = _send(spark, base, (200_000, GOOD), (400_000, GOOD))
+    outputs = enforcement.EnforcementOutputs(
+        f"{base}/verdicts", Topic(f"{base}/messages"), f"{base}/quarantine", f"{base}/evidence", f"{base}/checkpoints"
+    )
+    photos = spark.createDataFrame([], tables.RADAR_PHOTO_SCHEMA)
+    for query in enforcement.start_enforcement(spark, stream, enforcement.EnforcementJob(lambda: photos, outputs)):
+        drain(query)
+    published = spark.read.parquet(outputs.messages.path)
+    assert published.count() >= 40
+    assert len(published.inputFiles()) <= published.select("batch_id").distinct().count()
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "json", "text"])
 def test_board_counts_each_published_verdict_once(spark, base, fmt):
     def message(vehicle, start, ticketed):
