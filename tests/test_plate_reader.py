@@ -6,11 +6,12 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tramo.functions.png import ImageError, grey_pixels
-from tramo.operators.plate_reader import learn_plates
+from tramo.operators.plate_reader import PHOTOS_AT_ONCE, cut_cells, learn_plates
 from tramo.plans.photos import plate_recognition_model
 
 
@@ -62,6 +63,11 @@ def test_photos_without_a_plate(spark, sf001):
         learn_plates(photos.withColumn("plate", F.lit("BCD-1234")))
 
 
+def test_pixels_are_handed_on_a_few_photos_at_a_time():
+    files = pd.Series([None] * (2 * PHOTOS_AT_ONCE + 1))
+    assert [len(part) for part in cut_cells(iter([files]))] == [PHOTOS_AT_ONCE, PHOTOS_AT_ONCE, 1]
+
+
 def test_reads_the_photos_it_learnt_from(spark, sf001):
     photos = spark.read.parquet(f"{sf001}/plate_photos.parquet").where("plate IS NOT NULL").limit(60)
     read = learn_plates(photos).read(photos).join(photos, "photo_id").where("license_plate IS NOT NULL")

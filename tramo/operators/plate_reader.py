@@ -9,6 +9,7 @@ and reads them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,8 @@ CELLS = 8
 #: Size of an upright plate, in pixels.
 HEIGHT, WIDTH = 20, 128
 CELL_PIXELS = HEIGHT * WIDTH // CELLS
+#: Photos whose pixels a Python worker holds at a time; they take far more room than the files.
+PHOTOS_AT_ONCE = 64
 #: Which cells hold letters and which digits; the one between is the separator.
 LETTERS, DIGITS = (0, 1, 2), (4, 5, 6, 7)
 #: What a cell can show: ten digits, then the letters.
@@ -117,7 +120,14 @@ def _cells(file: bytes | None) -> list[np.ndarray] | None:
         return []
     dark, bright = np.percentile(plate, [5, 80])
     cells = np.split((plate - dark) / max(bright - dark, 1), CELLS, axis=1)
-    return [cells[at].ravel() for at in LETTERS + DIGITS]
+    return [cells[at].ravel().astype(np.float32) for at in LETTERS + DIGITS]
+
+
+def cut_cells(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The cells of all photos, handed on in parts so that few pixels are held at a time."""
+    for files in batches:
+        for first in range(0, len(files), PHOTOS_AT_ONCE):
+            yield files.iloc[first : first + PHOTOS_AT_ONCE].map(_cells)
 
 
 def plate_cells(image: Column | str) -> Column:
@@ -126,12 +136,7 @@ def plate_cells(image: Column | str) -> Column:
     Empty without a plate, null for a null or unreadable file.
     """
     ship_package()
-
-    @F.pandas_udf("array<array<float>>")
-    def cut(files: pd.Series) -> pd.Series:
-        return files.map(_cells)
-
-    return cut(image)
+    return F.pandas_udf(cut_cells, "array<array<float>>")(image)
 
 
 @dataclass(frozen=True)
