@@ -65,6 +65,15 @@ def test_ingest_needs_the_right_table(spark, base, schema):
     assert not os.path.exists(f"{base}/bad") and spark.catalog.tableExists(table) == bool(schema)
 
 
+def test_repeated_rows_are_appended_once(spark, base):
+    table = _table(spark, base, ingest.TEMPERATURE_TABLE_SCHEMA)
+    rows = spark.range(4).selectExpr("id DIV 2 AS seq", "timestamp_seconds(id DIV 2) AS ts", "'s' AS sensor_id", "7L AS temp")
+    for _ in range(2):
+        ingest.append_new_by_seq(rows, table, ingest.TEMPERATURE_TABLE_SCHEMA)
+    spark.catalog.refreshTable(table)
+    assert sorted(r.seq for r in spark.table(table).collect()) == [0, 1]
+
+
 def test_ticket_gets_a_photo_that_arrived_after_the_start(spark, base):
     def add_photo(photo_id, vehicle):
         image = bytearray(b"\xff\xd8\xff\xe0BCD-1234\x00")
