@@ -21,6 +21,7 @@ from tramo.sources.sinks import (
     read_evidence,
     store_photos,
     write_evidence,
+    write_new_messages,
 )
 
 EPOCH = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -113,6 +114,20 @@ def test_daily_table_moves_rows_and_reopens(spark, scratch):
     assert files[0] == files[1]  # the repeat wrote nothing
 
 
+def test_new_messages_are_computed_once_per_batch(spark, scratch):
+    root = os.path.join(scratch, f"messages-{uuid.uuid4().hex[:8]}")
+    calls = spark.sparkContext.accumulator(0)
+
+    def count(seq):
+        calls.add(1)
+        return seq
+
+    for batch_id in (0, 1):
+        write_new_messages(spark.range(5).select(F.udf(count, "long")("id").alias("seq")), root, batch_id)
+    assert calls.value == 10
+    assert spark.read.parquet(root).count() == 5
+
+
 def test_archived_camera_ids_stay_strings(spark, scratch):
     path = f"{scratch}/evidence-{uuid.uuid4().hex[:8]}"
     write_evidence(spark.createDataFrame([("0007", "v", EPOCH, 1, "u", bytearray(b"x"))], EVIDENCE_SCHEMA), path)
