@@ -6,8 +6,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from tramo.functions.messages import encode_json
-from tramo.operators.decode import decode_radar_messages, extract_temperatures, quarantine, valid_readings
+from tramo.functions.messages import READING_FIELDS, encode_json, parse_flat_body
+from tramo.operators.decode import decode_radar_messages, decode_readings, extract_temperatures, quarantine, valid_readings
 
 TS = "2026-03-02 00:00:00"
 
@@ -138,3 +138,23 @@ def test_temperature_needs_a_single_object(spark):
     bodies = [b'{"temp": 5} ', b'{"temp": 5} junk', b'{"temp": 5}{"temp": 6}', b'{"temp": 5}]']
     rows = extract_temperatures(_messages(spark, bodies), key="radar_id").collect()
     assert {r["seq"]: r["temp"] for r in rows} == {0: 5, 1: None, 2: None, 3: None}
+
+
+def test_only_bodies_that_nothing_can_follow_are_parsed_without_a_closing_mark(spark):
+    # Bodies made up for this test, the damaged ones too.
+    good = '{"vehicle_id": "a", "speed": 1.5, "location": [1, 2]}'
+    bodies = {
+        good: (True, None),
+        '{"vehicle_id": "a", "speed": "x", "location": [1, 2]}': (False, "bad_speed"),
+        '{"vehicle_id": "a", "speed": 1.5, "location": [1, 2] 3}': (False, "bad_json"),
+        '{"vehicle_id": "a}", "speed": 1.5, "location": [1, 2]}': (False, None),
+        good + "\n": (False, None),
+        good + "{": (False, "bad_json"),
+        good + good: (False, "bad_json"),
+    }
+    rows = [(i, "r", bytearray(body.encode())) for i, body in enumerate(bodies)]
+    messages = spark.createDataFrame(rows, "seq BIGINT, radar_id STRING, value BINARY")
+    flat = messages.select("seq", parse_flat_body(F.col("value"), READING_FIELDS).alias("flat"))
+    whole = flat.select(F.expr("flat IS NOT NULL AND flat._damaged IS NULL"), "seq").orderBy("seq").collect()
+    reasons = decode_readings(messages).orderBy("seq").collect()
+    assert [(w[0], r["reason"]) for w, r in zip(whole, reasons, strict=True)] == list(bodies.values())
