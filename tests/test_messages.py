@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tramo.functions.messages import READING_FIELDS, encode_json, parse_flat_body
 from tramo.operators.decode import decode_radar_messages, decode_readings, extract_temperatures, quarantine, valid_readings
+from tramo.streaming.ingest import readings_and_bad_messages
 
 TS = "2026-03-02 00:00:00"
 
@@ -158,3 +159,8 @@ def test_only_bodies_that_nothing_can_follow_are_parsed_without_a_closing_mark(s
     whole = flat.select(F.expr("flat IS NOT NULL AND flat._damaged IS NULL"), "seq").orderBy("seq").collect()
     reasons = decode_readings(messages).orderBy("seq").collect()
     assert [(w[0], r["reason"]) for w, r in zip(whole, reasons, strict=True)] == list(bodies.values())
+
+
+def test_only_bad_messages_keep_their_bytes(spark):
+    rows = readings_and_bad_messages(_messages(spark, [GOOD, b"{bad", None])).orderBy("seq").collect()
+    assert [(r["value"] and bytes(r["value"]), r["reason"]) for r in rows] == [(None, None), (b"{bad", "bad_json"), (None, "null_body")]
